@@ -13,6 +13,7 @@ from creditlab.operators import evaluate as ev
 from creditlab.operators import explore, prepare, profile, quality, records
 from creditlab.plans.workspace import run_dir
 from creditlab.sources.reports import read_report, write_report
+from creditlab.sources.feed import feed_file_inventory as feed_inventory
 from creditlab.sources.tables import read_table
 
 
@@ -223,3 +224,7 @@ def report_write(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     path = out_dir or run_dir(spark, "report_write")
     write_report(read_table(spark, base_dir, "model_scores"), path)
     return read_report(spark, path)
+
+
+def feed_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_inventory(read_table(spark, base_dir, "application_feed"))
