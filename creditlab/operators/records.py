@@ -178,3 +178,40 @@ __all__ = [
     "record_versions",
     "with_versions",
 ]
+
+
+def latest_version(spark, table: str, below: int = 2**62) -> int | None:
+    """Highest `version=<n>` partition of a versioned table below `below` (None if none)."""
+    try:
+        versions = spark.read.parquet(table)
+    except Exception:
+        return None
+    if "version" not in versions.columns:
+        return None
+    return versions.where(F.col("version") < below).agg(F.max("version")).first()[0]
+
+
+def merge_into_current(batch: DataFrame, target: str, key: str = KEY, order: tuple[str, ...] = ORDER) -> int:
+    """Merge a batch of landed records into a current-applications table; returns the new
+    version number.
+
+    The table is versioned (`<target>/version=<n>`): the newest version plus the batch are
+    reduced to one row per key by the current-record rule and written as the next version,
+    so readers never see a half-written table. The rule is a maximum, which makes merging
+    order-independent and re-merging a batch harmless.
+    """
+    spark = batch.sparkSession
+    previous = latest_version(spark, target)
+    merged = batch if previous is None else spark.read.parquet(f"{target}/version={previous}").unionByName(batch)
+    version = 0 if previous is None else previous + 1
+    (current_records(merged, key, order).withColumn("version", F.lit(version))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(target))
+    return version
+
+
+def read_current_table(spark, target: str) -> DataFrame:
+    """The newest version of a table maintained by `merge_into_current`."""
+    return spark.read.parquet(f"{target}/version={latest_version(spark, target)}")
+
+
+APPLICATION_UPSERT_SQL = f"WITH {CURRENT_APPLICATIONS_CTE}\nSELECT * FROM current_applications"
