@@ -8,6 +8,7 @@ shared by every fit, then released.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -23,7 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TREE_MODELS = ("decision_tree", "random_forest", "gradient_boosted_trees")
+LINEAR_MODELS = ("logistic_regression", "linear_svc")
 DEFAULT_SEED = 42
+# Training rows per partition; dense 64-slot vectors make this roughly 150 MB per task.
+ROWS_PER_PARTITION = 250_000
 
 
 @dataclass(frozen=True)
@@ -86,9 +90,20 @@ def training_frame(encoded: DataFrame, key: str = "application_id") -> DataFrame
     return encoded.select(key, F.col("label").cast("double").alias("label_d"), "features")
 
 
-def train_models(encoded_train: DataFrame, entries: list[ModelEntry]) -> TrainedModels:
+def training_partitions(rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+    """Partitions for the linear fits of a frame of `rows` rows.
+
+    Linear models run one tree-aggregate job per optimizer step, whose cost grows with
+    the number of tasks, so they get ~250k rows per task; tree models split every level
+    over all of the frame's partitions and keep them.
+    """
+    return max(1, math.ceil(rows / rows_per_partition))
+
+
+def train_models(encoded_train: DataFrame, entries: list[ModelEntry], adjust=None) -> TrainedModels:
     """Fit every entry on the same persisted rows; a failing model is recorded, not fatal.
 
+    `adjust`, when given, may change each estimator before fitting (e.g. more iterations).
     Raises when no model fits or when the training rows hold a single class.
     """
     train = training_frame(encoded_train).persist(StorageLevel.MEMORY_AND_DISK)
@@ -97,10 +112,14 @@ def train_models(encoded_train: DataFrame, entries: list[ModelEntry]) -> Trained
                             F.count_if(F.col("label_d") == 0.0).alias("neg")).first()
         if not classes["pos"] or not classes["neg"]:
             raise ValueError("training rows hold a single class; nothing can be learned")
+        parts = training_partitions(classes["pos"] + classes["neg"])
+        linear_input = train.coalesce(parts) if parts < train.rdd.getNumPartitions() else train
         fitted, failures = {}, []
         for entry in entries:
             try:
-                fitted[entry.name] = build_estimator(entry).fit(train)
+                estimator = build_estimator(entry)
+                rows = linear_input if entry.name in LINEAR_MODELS else train
+                fitted[entry.name] = (adjust(estimator) if adjust else estimator).fit(rows)
             except Exception as exc:
                 failures.append((entry.name, f"{type(exc).__name__}: {exc}"[:2000]))
         if not fitted:

@@ -52,11 +52,20 @@ class PreparedFeatures:
 
 
 def prepare_features(current: DataFrame) -> PreparedFeatures:
-    labelled = prepare.labelled_split(current)
-    fitted = features.fit_features(labelled.where(F.col("split") == "train"))
-    encoded = (fitted.transform(labelled)
-               .select(LOAN_SPEC.key, "split", "label", "features")
-               .persist(StorageLevel.MEMORY_AND_DISK))
+    """Fit preprocessing on the training rows and encode every labelled row.
+
+    The labelled rows are persisted while the fills, the indexer and the scaler each take
+    a pass over them, then released once the encoded frame is materialised.
+    """
+    labelled = prepare.labelled_split(current).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = features.fit_features(labelled.where(F.col("split") == "train"))
+        encoded = (fitted.transform(labelled)
+                   .select(LOAN_SPEC.key, "split", "label", "features")
+                   .persist(StorageLevel.MEMORY_AND_DISK))
+        encoded.count()
+    finally:
+        labelled.unpersist()
     return PreparedFeatures(fitted, encoded)
 
 
@@ -185,12 +194,14 @@ def logistic_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unpenalised logistic regression fitted to its optimum on training features."""
     prepared = prepare_features(_current(spark, base_dir))
     try:
-        entry = _entries(spark, base_dir, ["logistic_regression"])[0]
-        estimator = models.build_estimator(entry).setMaxIter(COEFFICIENT_MAX_ITER).setTol(1e-12)
-        model = estimator.fit(models.training_frame(prepared.train()))
+        trained = models.train_models(
+            prepared.train(), _entries(spark, base_dir, ["logistic_regression"]),
+            adjust=lambda est: est.setMaxIter(COEFFICIENT_MAX_ITER).setTol(1e-12))
     finally:
         prepared.release()
-    return models.coefficient_table(spark, model, prepared.fitted.slot_names)
+    if "logistic_regression" not in trained.models:
+        raise RuntimeError(f"logistic regression failed to fit: {trained.failures}")
+    return models.coefficient_table(spark, trained.models["logistic_regression"], prepared.fitted.slot_names)
 
 
 # Evaluation and the whole job ------------------------------------------------------------
