@@ -274,16 +274,23 @@ def loan_classification_report(spark: SparkSession, base_dir: str, out_dir: str
     return run.board.select("model", *ev.METRICS, "auc", "is_best")
 
 
+def score_undecided(spark: SparkSession, base_dir: str, run_out: str, board: DataFrame) -> DataFrame:
+    """Score undecided current applications with the best model of a finished run, using the
+    preprocessing and model that the run saved. No row is dropped: missing numbers take the
+    fitted fills and null or unseen categories give all-zero blocks."""
+    best = board.where("is_best").select("model").first()["model"]
+    fitted = features.FittedFeatures.load(spark, f"{run_out}/preprocessing")
+    model = models.load_model(best, f"{run_out}/models/{best}")
+    entry = _entries(spark, base_dir, [best])[0]
+    current = current_records(read_table(spark, base_dir, "loan_applications"))
+    undecided = current.where(~F.coalesce(F.col("status").isin("Y", "N"), F.lit(False)))
+    return models.score_with(model, entry, fitted.transform(undecided), with_label=False)
+
+
 def batch_scoring_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score undecided current applications with the best model of a full run and the
-    preprocessing fitted with it; write and return one prediction per application."""
+    """Run the whole job, then score undecided current applications with its best model;
+    write and return one prediction per application."""
     out = out_dir or run_dir(spark, "batch_scoring")
     run = run_classification(spark, base_dir, f"{out}/run")
-    best = run.board.where("is_best").select("model").first()["model"]
-    fitted = features.FittedFeatures.load(spark, f"{out}/run/preprocessing")
-    model = models.load_model(best, f"{out}/run/models/{best}")
-    current = current_records(read_table(spark, base_dir, "loan_applications"))
-    undecided = current.where(~F.coalesce(F.col("status").isin("Y", "N"), F.lit(False)))
-    scored = models.score_with(model, run.trained.entries[best], fitted.transform(undecided), with_label=False)
-    write_report(scored, f"{out}/predictions")
+    write_report(score_undecided(spark, base_dir, run.out, run.board), f"{out}/predictions")
     return read_report(spark, f"{out}/predictions")
