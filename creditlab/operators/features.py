@@ -136,3 +136,156 @@ def slot_table(spark: SparkSession, fitted: FittedFeatures) -> DataFrame:
         source = name.split("=", 1)[0]
         rows.append((i, name, source, "numeric" if i < len(NUMERIC_SLOTS) else "one_hot"))
     return spark.createDataFrame(rows, "slot int, feature string, source_column string, kind string")
+
+
+def _sql_union(template: str, columns) -> str:
+    return "\n  UNION ALL ".join(template.format(c=c, i=i) for i, c in enumerate(columns))
+
+
+def _sql_mode(c: str) -> str:
+    return (f"(SELECT {c} FROM train WHERE {c} IS NOT NULL GROUP BY {c} "
+            f"ORDER BY count(*) DESC, {c} COLLATE C LIMIT 1)")
+
+
+def _sql_encoding_ctes(filled: bool) -> str:
+    """DuckDB CTEs for training rows, (filled) categorical values, their indexes and slots.
+
+    `filled` fills the mode-filled categoricals with training modes before indexing.
+    """
+    from creditlab.operators.prepare import LABELLED_SPLIT_CTE
+
+    cats = LOAN_SPEC.categorical
+    value = "coalesce(t.{c}, m.{c})" if filled else "t.{c}"
+    mode_cols = ", ".join(f"{_sql_mode(c)} AS {c}" for c in LOAN_SPEC.mode_filled) or "1 AS none"
+    value_of = {c: (value.format(c=c) if c in LOAN_SPEC.mode_filled else f"t.{c}") for c in cats}
+    train_long = "\n  UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {i} AS col_pos, {value_of[c]} AS value FROM train t, modes m"
+        for i, c in enumerate(cats))
+    rows_long = "\n  UNION ALL ".join(
+        f"SELECT t.application_id, '{c}' AS column_name, {value_of[c]} AS value FROM rows t, modes m"
+        for c in cats)
+    return f"""WITH {LABELLED_SPLIT_CTE},
+train AS (SELECT * FROM split_rows WHERE split = 'train'),
+modes AS (SELECT {mode_cols}),
+train_long AS (
+  {train_long}
+),
+idx AS (
+  SELECT column_name, value,
+    CAST(row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value COLLATE C) - 1 AS INTEGER)
+      AS category_index
+  FROM train_long WHERE value IS NOT NULL GROUP BY 1, 2
+),
+cols AS (SELECT DISTINCT column_name, col_pos FROM train_long),
+k AS (
+  SELECT c.column_name, c.col_pos, CAST(count(i.value) AS INTEGER) AS k
+  FROM cols c LEFT JOIN idx i USING (column_name) GROUP BY 1, 2
+),
+offsets AS (
+  SELECT column_name, k, CAST({len(NUMERIC_SLOTS)} + coalesce(sum(k) OVER (
+    ORDER BY col_pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS INTEGER) AS first_slot
+  FROM k
+),
+slot_names AS (
+  {_sql_union("SELECT {i} AS slot, '{c}' AS feature, '{c}' AS source_column, 'numeric' AS kind", NUMERIC_SLOTS)}
+  UNION ALL
+  SELECT o.first_slot + i.category_index, i.column_name || '=' || i.value, i.column_name, 'one_hot'
+  FROM idx i JOIN offsets o USING (column_name)
+)"""
+
+
+def _sql_rows_long(source: str, filled: bool) -> str:
+    cats = LOAN_SPEC.categorical
+    fill = "coalesce(t.{c}, m.{c})"
+    parts = []
+    for c in cats:
+        v = fill.format(c=c) if (filled and c in LOAN_SPEC.mode_filled) else f"t.{c}"
+        parts.append(f"SELECT t.application_id, '{c}' AS column_name, {v} AS value FROM {source} t, modes m")
+    return "\n  UNION ALL ".join(parts)
+
+
+CATEGORY_INDEX_SQL = _sql_encoding_ctes(filled=False) + f""",
+cur_long AS (
+  {_sql_rows_long("current_applications", filled=False)}
+)
+SELECT c.application_id, c.column_name, c.value, coalesce(i.category_index, k.k) AS category_index
+FROM cur_long c JOIN k USING (column_name) LEFT JOIN idx i ON i.column_name = c.column_name AND i.value = c.value
+"""
+
+ONE_HOT_ENCODE_SQL = _sql_encoding_ctes(filled=False) + f""",
+cur_long AS (
+  {_sql_rows_long("current_applications", filled=False)}
+),
+slots AS (SELECT column_name, CAST(unnest(range(k)) AS INTEGER) AS slot FROM k)
+SELECT c.application_id, c.column_name, s.slot,
+  CASE WHEN i.category_index = s.slot THEN 1 ELSE 0 END AS value
+FROM cur_long c JOIN slots s USING (column_name)
+LEFT JOIN idx i ON i.column_name = c.column_name AND i.value = c.value
+"""
+
+FEATURE_SLOT_NAMES_SQL = _sql_encoding_ctes(filled=True) + """
+SELECT CAST(slot AS INTEGER) AS slot, feature, source_column, kind FROM slot_names
+"""
+
+
+def _sql_feature_values(source: str, filled: bool) -> str:
+    """(application_id, slot, feature, value) of the unscaled vector for rows of `source`."""
+    if filled:
+        means = ", ".join(
+            f"avg(CAST({c} AS DOUBLE)) FILTER (WHERE NOT isnan(CAST({c} AS DOUBLE))) AS {c}"
+            for c in LOAN_SPEC.numeric)
+        num = {c: f"CASE WHEN t.{c} IS NULL OR isnan(CAST(t.{c} AS DOUBLE)) THEN mu.{c} "
+                  f"ELSE CAST(t.{c} AS DOUBLE) END" for c in LOAN_SPEC.numeric}
+        means_cte = f"mu AS (SELECT {means} FROM train)"
+    else:
+        num = {c: f"CAST(t.{c} AS DOUBLE)" for c in LOAN_SPEC.numeric}
+        means_cte = "mu AS (SELECT 1 AS none)"
+    income = f"({num['applicant_income']} + {num['coapplicant_income']})"
+    numeric_values = {
+        "loan_amount": num["loan_amount"], "loan_term": num["loan_term"],
+        "credit_history": num["credit_history"], "combined_income": income,
+        "income_loan_ratio": f"CASE WHEN {num['loan_amount']} > 0 THEN {income} / {num['loan_amount']} ELSE 0.0 END",
+    }
+    numeric_long = "\n  UNION ALL ".join(
+        f"SELECT t.application_id, {i} AS slot, coalesce({numeric_values[c]}, 'NaN'::DOUBLE) AS value "
+        f"FROM {source} t, mu" for i, c in enumerate(NUMERIC_SLOTS))
+    return f""",
+{means_cte},
+vals_long AS (
+  {_sql_rows_long(source, filled)}
+),
+values_unscaled AS (
+  {numeric_long}
+  UNION ALL
+  SELECT v.application_id, o.first_slot + s.n,
+    CASE WHEN i.category_index = s.n THEN 1.0 ELSE 0.0 END
+  FROM vals_long v JOIN offsets o USING (column_name)
+  JOIN (SELECT column_name, CAST(unnest(range(k)) AS INTEGER) AS n FROM k) s USING (column_name)
+  LEFT JOIN idx i ON i.column_name = v.column_name AND i.value = v.value
+)"""
+
+
+ASSEMBLE_FEATURES_SQL = _sql_encoding_ctes(filled=False) + _sql_feature_values("current_applications", False) + """
+SELECT v.application_id, CAST(v.slot AS INTEGER) AS slot, n.feature, v.value
+FROM values_unscaled v JOIN slot_names n USING (slot)
+"""
+
+_SCALED_SQL_BODY = _sql_encoding_ctes(filled=True) + _sql_feature_values("split_rows", True) + """,
+deviation AS (
+  SELECT v.slot, stddev_samp(v.value) AS sd FROM values_unscaled v
+  JOIN split_rows r USING (application_id) WHERE r.split = 'train' GROUP BY v.slot
+),
+scaled AS (
+  SELECT v.application_id, CAST(v.slot AS INTEGER) AS slot, n.feature,
+    CASE WHEN d.sd IS NULL OR d.sd = 0 THEN 0.0 ELSE v.value / d.sd END AS value
+  FROM values_unscaled v JOIN slot_names n USING (slot) JOIN deviation d USING (slot)
+)"""
+
+SCALE_FEATURES_SQL = _SCALED_SQL_BODY + """
+SELECT application_id, slot, feature, value FROM scaled
+"""
+
+FEATURE_PREPARATION_JOB_SQL = _SCALED_SQL_BODY + """
+SELECT s.application_id, r.split, r.label, s.slot, s.feature, s.value
+FROM scaled s JOIN split_rows r USING (application_id)
+"""
