@@ -9,6 +9,7 @@ task holds all scores of a model. Ratios with a zero denominator are 0.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,17 +35,21 @@ def _ratio(num: Column, den: Column) -> Column:
 
 def scored_from_frames(model_scores: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Stored prediction frames as `scored` rows: repeats dropped, class-1 score extracted
-    (probability when present, else the raw score), label and prediction as ints."""
-    distinct = model_scores.dropDuplicates(["application_id", "model_id"])
+    (probability when present, else the raw score), label and prediction as ints.
+
+    The score is taken before the dedupe, so the arrays never reach the shuffle and every
+    carried value is fixed-width: the dedupe is a hash aggregate, combined map-side.
+    """
     cols = [
-        "application_id", "model",
+        "application_id", "model_id", "model",
         F.col("label").cast("int").alias("label"),
         class_one_score("probability", "raw_prediction").alias("score"),
         F.col("prediction").cast("int").alias("prediction"),
     ]
     if keep_raw:
         cols.append(F.get(F.col("raw_prediction"), 1).alias("raw_score"))
-    return distinct.select(*cols)
+    slim = model_scores.select(*cols)
+    return slim.dropDuplicates(["application_id", "model_id", "model"]).drop("model_id")
 
 
 POSITIVE_SCORE_SQL = f"""
@@ -173,7 +178,7 @@ def score_steps(scored: DataFrame, score_col: str = "score") -> DataFrame:
 
 
 def _roc_running(scored: DataFrame, ranges: int) -> DataFrame:
-    steps = score_steps(scored).persist()
+    steps = score_steps(scored).persist(StorageLevel.MEMORY_AND_DISK)
     return running_totals(steps, ["model"], "score", ["pos", "neg"], descending=True, ranges=ranges)
 
 
@@ -257,7 +262,7 @@ def roc_auc_binned(scored_with_raw: DataFrame, bins: int = 1000) -> DataFrame:
     Bin edges are approximate row quantiles per model; ties always share a bin.
     """
     labelled = labelled_only(scored_with_raw)
-    steps = score_steps(labelled, "raw_score").persist()
+    steps = score_steps(labelled, "raw_score").persist(StorageLevel.MEMORY_AND_DISK)
     cuts = labelled.groupBy("model").agg(
         F.percentile_approx("raw_score", [i / bins for i in range(1, bins)], 10 * bins).alias("_cuts"))
     cuts = bounded_broadcast(cuts.persist(), 1000)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,7 +123,8 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value_col: str, probs: S
     cumulative counts come from `running_totals`; no task ever holds a whole group.
     """
     keys = list(keys)
-    counts = df.groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("_c"))
+    # Persisted: the cut points, the range totals and the running sums all read the counts.
+    counts = df.groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("_c")).persist(StorageLevel.MEMORY_AND_DISK)
     cum = running_totals(counts, keys, value_col, ["_c"], ranges=ranges)
     # Each distinct value covers 0-based positions [cum - c, cum - 1].
     cum = cum.select(*keys, F.col(value_col).cast("double").alias("_v"),
