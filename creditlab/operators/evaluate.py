@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlab.functions.expressions import class_one_score
-from creditlab.operators.ordered import bounded_broadcast, running_totals
+from creditlab.operators.ordered import bounded_broadcast, count_below, running_totals
 from creditlab.operators.records import CURRENT_APPLICATIONS_CTE
 
 METRICS = ("accuracy", "precision", "recall", "f1")
@@ -177,12 +177,12 @@ def score_steps(scored: DataFrame, score_col: str = "score") -> DataFrame:
         F.count_if(lab == 1).alias("pos"), F.count_if(lab == 0).alias("neg"))
 
 
-def _roc_running(scored: DataFrame, ranges: int) -> DataFrame:
+def _roc_running(scored: DataFrame, ranges: int | None) -> DataFrame:
     steps = score_steps(scored).persist(StorageLevel.MEMORY_AND_DISK)
     return running_totals(steps, ["model"], "score", ["pos", "neg"], descending=True, ranges=ranges)
 
 
-def roc_curve(scored: DataFrame, ranges: int = 64) -> DataFrame:
+def roc_curve(scored: DataFrame, ranges: int | None = None) -> DataFrame:
     """Per model: the origin (point 0, null threshold) and one point per distinct score in
     falling order, with the true and false positive rates of scores at least that high."""
     rt = _roc_running(scored, ranges)
@@ -226,7 +226,7 @@ def _auc_from_steps(rt: DataFrame) -> DataFrame:
         F.max("_group_pos").alias("n_pos"), F.max("_group_neg").alias("n_neg"), F.sum(area).alias("_area"))
 
 
-def roc_auc(scored: DataFrame, ranges: int = 64) -> DataFrame:
+def roc_auc(scored: DataFrame, ranges: int | None = None) -> DataFrame:
     """Exact ROC AUC per model; null when a class is absent."""
     agg = _auc_from_steps(_roc_running(scored, ranges))
     auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
@@ -267,7 +267,7 @@ def roc_auc_binned(scored_with_raw: DataFrame, bins: int = 1000) -> DataFrame:
         F.percentile_approx("raw_score", [i / bins for i in range(1, bins)], 10 * bins).alias("_cuts"))
     cuts = bounded_broadcast(cuts.persist(), 1000)
     binned = steps.join(cuts, "model").select(
-        "model", "pos", "neg", F.size(F.filter("_cuts", lambda c: c < F.col("score"))).alias("bin"))
+        "model", "pos", "neg", count_below(F.col("_cuts"), F.col("score"), bins - 1).alias("bin"))
     per_bin = binned.groupBy("model", "bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     w = Window.partitionBy("model").orderBy(F.col("bin").desc()).rowsBetween(Window.unboundedPreceding, 0)
     rt = per_bin.select("model", "pos", "neg", F.sum("pos").over(w).alias("cum_pos"),
@@ -279,7 +279,7 @@ def roc_auc_binned(scored_with_raw: DataFrame, bins: int = 1000) -> DataFrame:
     return agg.select("model", auc.alias("auc_approx"))
 
 
-def leaderboard(scored: DataFrame, catalog: DataFrame, digits: int = 4, ranges: int = 64) -> DataFrame:
+def leaderboard(scored: DataFrame, catalog: DataFrame, digits: int = 4, ranges: int | None = None) -> DataFrame:
     """One row per model present: accuracy, weighted precision/recall/F1 and exact AUC,
     rounded half away from zero, with the catalog's listing order."""
     counts = class_counts(scored)

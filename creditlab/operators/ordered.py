@@ -14,15 +14,20 @@ Results are exact: the cut points only decide how work is divided, never the ans
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest number of rows a derived table may have to be broadcast; beyond it, a shuffle
 # join (with adaptive skew handling) is used instead.
 BROADCAST_MAX_ROWS = 1_000_000
+# Ordered ranges per group: about this many pre-aggregated rows each, within these bounds.
+ROWS_PER_RANGE = 200_000
+MIN_RANGES = 16
+MAX_RANGES = 4096
 
 
 def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -50,6 +55,30 @@ def range_cuts(df: DataFrame, keys: Sequence[str], order_col: str, ranges: int)
         F.percentile_approx(F.col(order_col).cast("double"), fractions, 10_000).alias("_cuts"))
 
 
+def count_below(cuts: Column, value: Column, size_hint: int) -> Column:
+    """Number of elements of the ascending array `cuts` smaller than `value`.
+
+    A binary search written as a fold over log2(size) steps, so each row costs
+    O(log ranges) comparisons inside generated JVM code instead of a scan of all cuts.
+    """
+    steps = max(1, math.ceil(math.log2(size_hint + 1)) + 1)
+    start = F.struct(F.lit(0).alias("lo"), F.size(cuts).alias("hi"))
+
+    def step(acc, _):
+        mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
+        go_right = F.element_at(cuts, mid + 1) < value
+        return F.when(acc["lo"] >= acc["hi"], acc).otherwise(F.struct(
+            F.when(go_right, mid + 1).otherwise(acc["lo"]).alias("lo"),
+            F.when(go_right, acc["hi"]).otherwise(mid).alias("hi")))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step)["lo"]
+
+
+def ranges_for(rows: int, rows_per_range: int = ROWS_PER_RANGE) -> int:
+    """How many ordered ranges to cut: about `rows_per_range` rows each, within bounds."""
+    return int(min(MAX_RANGES, max(MIN_RANGES, math.ceil(rows / rows_per_range))))
+
+
 def assign_ranges(df: DataFrame, keys: Sequence[str], order_col: str,
                   ranges: int = 64) -> tuple[DataFrame, bool]:
     """Add `_range`, a non-decreasing function of `order_col` within each group.
@@ -60,23 +89,29 @@ def assign_ranges(df: DataFrame, keys: Sequence[str], order_col: str,
     """
     if ranges <= 1:
         return df.withColumn("_range", F.lit(0)), True
-    max_groups = BROADCAST_MAX_ROWS // ranges
+    max_groups = max(1, BROADCAST_MAX_ROWS // ranges)
     cuts = range_cuts(df, keys, order_col, ranges).persist()
     few_groups = cuts.limit(max_groups + 1).count() <= max_groups
     ranged = _join_on_keys(df, cuts, keys, few_groups)
     value = F.col(order_col).cast("double")
-    return ranged.withColumn("_range", F.size(F.filter("_cuts", lambda c: c < value))).drop("_cuts"), few_groups
+    return ranged.withColumn("_range", count_below(F.col("_cuts"), value, ranges - 1)).drop("_cuts"), few_groups
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order_col: str, measures: Sequence[str],
-                   descending: bool = False, ranges: int = 64) -> DataFrame:
+                   descending: bool = False, ranges: int | None = None) -> DataFrame:
     """Inclusive running sums of `measures` along `order_col` within each group of `keys`.
 
     The input must hold one row per (keys, order value), i.e. be pre-aggregated, so that
     ties form one step. Adds `cum_<m>` for every measure, `_position` (1-based rank of the
     row within its group) and `_group_<m>` / `_group_rows` totals of the group.
+
+    Without `ranges`, the number of ranges grows with the input (about 200k rows each), so
+    no window partition outgrows a task however large the groups are. Persist `df` first
+    when it is costly to compute: it is read by the cut points, the sums and the totals.
     """
     keys = list(keys)
+    if ranges is None:
+        ranges = ranges_for(df.count())
     ranged, few_groups = assign_ranges(df, keys, order_col, ranges)
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
     local_w = (Window.partitionBy(*keys, "_range").orderBy(order)
@@ -111,7 +146,7 @@ def running_totals(df: DataFrame, keys: Sequence[str], order_col: str, measures:
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value_col: str, probs: Sequence[float],
-                    ranges: int = 64) -> DataFrame:
+                    ranges: int | None = None) -> DataFrame:
     """Exact quantiles by linear interpolation between order statistics.
 
     For n values of a group, quantile p sits at 0-based position p*(n-1); the result
