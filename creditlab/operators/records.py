@@ -11,6 +11,8 @@ All operators here shuffle once, on the application key, which is uniformly spre
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -191,27 +193,68 @@ def latest_version(spark, table: str, below: int = 2**62) -> int | None:
     return versions.where(F.col("version") < below).agg(F.max("version")).first()[0]
 
 
-def merge_into_current(batch: DataFrame, target: str, key: str = KEY, order: tuple[str, ...] = ORDER) -> int:
-    """Merge a batch of landed records into a current-applications table; returns the new
-    version number.
+def key_bucket(key: str = KEY, buckets: int = 64) -> Column:
+    """Hash bucket of the key: the unit a merge rewrites."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
 
-    The table is versioned (`<target>/version=<n>`): the newest version plus the batch are
-    reduced to one row per key by the current-record rule and written as the next version,
-    so readers never see a half-written table. The rule is a maximum, which makes merging
-    order-independent and re-merging a batch harmless.
+def _commit_log(spark, target: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{target}/_commits")
+    except Exception:
+        return None
+
+
+def _latest_paths(spark, target: str, buckets_wanted=None) -> tuple[int, list[str]]:
+    """Last commit number and the newest data folder of every (wanted) bucket.
+
+    The commit log has one row per (commit, bucket) written, so it holds at most
+    buckets x merges rows, and the per-bucket answer at most `buckets` rows.
+    """
+    log = _commit_log(spark, target)
+    if log is None:
+        return -1, []
+    last = log.agg(F.max("commit")).first()[0]
+    newest = log.groupBy("bucket").agg(F.max_by("folder", "commit").alias("folder"))
+    if buckets_wanted is not None:
+        newest = newest.where(F.col("bucket").isin(list(buckets_wanted)))
+    return last, [f"{target}/data/{r.folder}/bucket={r.bucket}" for r in newest.collect()]
+
+
+def merge_into_current(batch: DataFrame, target: str, key: str = KEY, order: tuple[str, ...] = ORDER,
+                       buckets: int = 16) -> int:
+    """Merge a batch of landed records into a current-applications table; returns the commit.
+
+    Keys are hashed into `buckets` buckets (fixed for the life of a table; size it so one
+    bucket's current rows fit a task comfortably). A merge reads only the newest files of the
+    buckets its batch touches, reduces them with the batch to one row per key by the
+    current-record rule, appends the result under a new, uniquely named commit folder and
+    then records the commit in the log; readers follow the log, so a merge that stops
+    half-way leaves the table as it was. The rule is a maximum, so merge order does not
+    matter and merging a batch again changes nothing.
     """
     spark = batch.sparkSession
-    previous = latest_version(spark, target)
-    merged = batch if previous is None else spark.read.parquet(f"{target}/version={previous}").unionByName(batch)
-    version = 0 if previous is None else previous + 1
-    (current_records(merged, key, order).withColumn("version", F.lit(version))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(target))
-    return version
+    tagged = batch.withColumn("_bucket", key_bucket(key, buckets))
+    touched = [r[0] for r in tagged.select("_bucket").distinct().collect()]
+    last, paths = _latest_paths(spark, target, touched)
+    merged = tagged.drop("_bucket")
+    if paths:
+        merged = spark.read.schema(batch.schema).parquet(*paths).unionByName(merged)
+    commit = last + 1
+    folder = f"commit={commit:08d}-{uuid.uuid4().hex[:8]}"
+    # One task per bucket writes that bucket's file: no small-file fan-out per merge.
+    (current_records(merged, key, order).withColumn("bucket", key_bucket(key, buckets))
+     .repartition("bucket").write.mode("append").partitionBy("bucket").parquet(f"{target}/data/{folder}"))
+    log_rows = [(commit, folder, int(b)) for b in touched]
+    (spark.createDataFrame(log_rows, "commit int, folder string, bucket int")
+     .write.mode("append").parquet(f"{target}/_commits"))
+    return commit
 
 
 def read_current_table(spark, target: str) -> DataFrame:
-    """The newest version of a table maintained by `merge_into_current`."""
-    return spark.read.parquet(f"{target}/version={latest_version(spark, target)}")
+    """The current table: the newest folder of every bucket, as recorded in the commit log."""
+    _, paths = _latest_paths(spark, target)
+    return spark.read.parquet(*paths)
 
 
 APPLICATION_UPSERT_SQL = f"WITH {CURRENT_APPLICATIONS_CTE}\nSELECT * FROM current_applications"
