@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditlab.functions.expressions import MICROS_PER_HOUR, hours_between, utc_month
+from creditlab.functions.expressions import MICROS_PER_HOUR, utc_month
 
 KEY = "application_id"
 ORDER = ("ingested_at", "record_id")
@@ -169,17 +169,6 @@ SELECT CAST(date_trunc('month', submitted_at AT TIME ZONE 'UTC') AS DATE) AS mon
 FROM d GROUP BY 1
 """
 
-__all__ = [
-    "AUDITED_FIELDS",
-    "CURRENT_APPLICATIONS_CTE",
-    "correction_audit",
-    "current_records",
-    "dedupe_records",
-    "hours_between",
-    "late_record_report",
-    "record_versions",
-    "with_versions",
-]
 
 
 def latest_version(spark, table: str, below: int = 2**62) -> int | None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -12,3 +13,12 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Lazily read one table; column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read headed CSV files with a declared schema; infer types only when none is given
+    (inference costs an extra pass over the files). Malformed lines become nulls
+    (PERMISSIVE mode); `sources.feed` validates intake files line by line instead."""
+    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)

@@ -107,3 +107,14 @@ def test_record_streams_restart_without_loss_or_double_counting(spark, tmp_path)
             for r in record_stream.read_daily_decisions(spark, str(tmp_path / "days")).collect()}
     assert days == {dt.date(2024, 3, 1): (1, 1, 0, 0), dt.date(2024, 3, 2): (1, 0, 1, 0),
                     dt.date(2024, 3, 3): (1, 1, 0, 0)}
+
+
+def test_read_csv_uses_the_declared_schema(spark, tmp_path):
+    from creditlab.sources.tables import read_csv
+    path = tmp_path / "apps.csv"
+    # Made-up rows for the test; the blank header is an exported row index.
+    path.write_text(",Loan_ID,LoanAmount\n0,LP1,128\n1,LP2,\n")
+    typed = read_csv(spark, str(path), "_c0 int, Loan_ID string, LoanAmount int")
+    assert [tuple(r) for r in typed.orderBy("_c0").collect()] == [(0, "LP1", 128), (1, "LP2", None)]
+    inferred = read_csv(spark, str(path))
+    assert inferred.columns == ["_c0", "Loan_ID", "LoanAmount"]
