@@ -118,3 +118,21 @@ def test_read_csv_uses_the_declared_schema(spark, tmp_path):
     assert [tuple(r) for r in typed.orderBy("_c0").collect()] == [(0, "LP1", 128), (1, "LP2", None)]
     inferred = read_csv(spark, str(path))
     assert inferred.columns == ["_c0", "Loan_ID", "LoanAmount"]
+
+
+def test_line_numbers_survive_small_file_splits(spark, tmp_path):
+    # Made-up intake lines for the test: enough of them to span many 1 KB splits.
+    lines = [HEADER] + [f"LP{i},Male,Yes,0,Graduate,No,{1000 + i},0,{100 + i % 50},360,1,Urban,Y"
+                        for i in range(1, 400)]
+    _write(spark, str(tmp_path / "files"), {"in/big.csv": lines, "in/a.csv": PLAIN_FILE})
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        numbered = feed.read_delivered_files(spark, str(tmp_path / "files")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    got = {(r.source_file, r.line_no): r.line for r in numbered}
+    expected = {("in/big.csv", i + 1): line for i, line in enumerate(lines)}
+    expected.update({("in/a.csv", i + 1): line for i, line in enumerate(PLAIN_FILE)})
+    assert got == expected
+    assert all(r.header == (HEADER if r.source_file == "in/big.csv" else PLAIN_FILE[0]) for r in numbered)
