@@ -128,7 +128,9 @@ def test_line_numbers_survive_small_file_splits(spark, tmp_path):
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
     try:
-        numbered = feed.read_delivered_files(spark, str(tmp_path / "files")).collect()
+        delivered = feed.read_delivered_files(spark, str(tmp_path / "files"))
+        numbered = delivered.lines.collect()
+        delivered.release()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     got = {(r.source_file, r.line_no): r.line for r in numbered}
