@@ -15,9 +15,11 @@ micro-batch ended:
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +28,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from creditlab.functions.expressions import utc_date
 from creditlab.operators.records import latest_version
 
+# The state function runs in Python workers; shipping this module's functions by value
+# means workers need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DELTA_SCHEMA = "day int, outcome string, delta long"
 STATE_SCHEMA = "ingested_us long, record_id long, day int, outcome string"
 DAY_COUNTS_SCHEMA = "day date, n_applications bigint, n_approved bigint, n_rejected bigint, n_other bigint"

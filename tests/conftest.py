@@ -22,13 +22,8 @@ def sf_dir(name: str = "sf0.01") -> str:
     return os.path.join(data_root(), name)
 
 
-REPO_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-
-
 @pytest.fixture(scope="session")
 def spark():
-    # Python workers import the library by name (grouped-map functions are pickled by reference).
-    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO_ROOT, os.environ.get("PYTHONPATH")) if p)
     scratch = tempfile.mkdtemp(prefix="creditlab-tests-")
     session = (SparkSession.builder.master("local[8]")
                .appName("creditlab-tests")
