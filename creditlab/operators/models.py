@@ -9,6 +9,7 @@ shared by every fit, then released.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -100,9 +101,12 @@ def training_partitions(rows: int, rows_per_partition: int = ROWS_PER_PARTITION)
     return max(1, math.ceil(rows / rows_per_partition))
 
 
-def train_models(encoded_train: DataFrame, entries: list[ModelEntry], adjust=None) -> TrainedModels:
+def train_models(encoded_train: DataFrame, entries: list[ModelEntry], adjust=None,
+                 parallelism: int = 4) -> TrainedModels:
     """Fit every entry on the same persisted rows; a failing model is recorded, not fatal.
 
+    Up to `parallelism` fits run at once from a thread pool, as Spark ML's tuning does:
+    their iterative jobs are short, so running them side by side keeps the executors busy.
     `adjust`, when given, may change each estimator before fitting (e.g. more iterations).
     Raises when no model fits or when the training rows hold a single class.
     """
@@ -114,14 +118,20 @@ def train_models(encoded_train: DataFrame, entries: list[ModelEntry], adjust=Non
             raise ValueError("training rows hold a single class; nothing can be learned")
         parts = training_partitions(classes["pos"] + classes["neg"])
         linear_input = train.coalesce(parts) if parts < train.rdd.getNumPartitions() else train
+
+        def fit(entry: ModelEntry):
+            estimator = build_estimator(entry)
+            rows = linear_input if entry.name in LINEAR_MODELS else train
+            return (adjust(estimator) if adjust else estimator).fit(rows)
+
         fitted, failures = {}, []
-        for entry in entries:
-            try:
-                estimator = build_estimator(entry)
-                rows = linear_input if entry.name in LINEAR_MODELS else train
-                fitted[entry.name] = (adjust(estimator) if adjust else estimator).fit(rows)
-            except Exception as exc:
-                failures.append((entry.name, f"{type(exc).__name__}: {exc}"[:2000]))
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(entries)))) as pool:
+            futures = [(entry, pool.submit(fit, entry)) for entry in entries]
+            for entry, future in futures:
+                try:
+                    fitted[entry.name] = future.result()
+                except Exception as exc:
+                    failures.append((entry.name, f"{type(exc).__name__}: {exc}"[:2000]))
         if not fitted:
             raise RuntimeError(f"no model could be fitted: {failures}")
         return TrainedModels(fitted, {e.name: e for e in entries}, failures)
@@ -129,6 +139,15 @@ def train_models(encoded_train: DataFrame, entries: list[ModelEntry], adjust=Non
         train.unpersist()
 
 
+def save_models(trained: TrainedModels, path: str, parallelism: int = 4) -> None:
+    """Save every fitted model under `path/<name>` (replacing an earlier save), several at once."""
+    items = list(trained.models.items())
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(items)))) as pool:
+        for future in [pool.submit(lambda m, n: m.write().overwrite().save(f"{path}/{n}"), model, name)
+                       for name, model in items]:
+            future.result()
+
+
 def failures_table(spark: SparkSession, trained: TrainedModels) -> DataFrame:
     return spark.createDataFrame(trained.failures, "model string, error string")
 

@@ -176,8 +176,7 @@ def model_training_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     out = out_dir or run_dir(spark, "model_training")
     prepared, trained, scored = _train_and_score(spark, base_dir, None, out)
     prepared.fitted.save(f"{out}/preprocessing")
-    for name, model in trained.models.items():
-        model.write().overwrite().save(f"{out}/models/{name}")
+    models.save_models(trained, f"{out}/models")
     return scored
 
 
@@ -249,8 +248,7 @@ def run_classification(spark: SparkSession, base_dir: str, out: str) -> Classifi
         write_report(prepared.encoded.select(LOAN_SPEC.key, "split", "label",
                                              vector_to_array("features").alias("features")), f"{out}/features")
         trained = models.train_models(prepared.train(), models.catalog_entries(catalog))
-        for name, model in trained.models.items():
-            model.write().overwrite().save(f"{out}/models/{name}")
+        models.save_models(trained, f"{out}/models")
         write_report(models.score_all(trained, prepared.test()), f"{out}/scored")
         write_report(models.failures_table(spark, trained), f"{out}/failures")
     finally:

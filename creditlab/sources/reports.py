@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -19,9 +21,14 @@ def read_report(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     return spark.read.format(fmt).load(path)
 
 
-def write_reports(tables: dict[str, DataFrame], base_path: str) -> dict[str, str]:
-    """Write every table under `base_path/<name>`; returns the folder of each."""
-    return {name: write_report(df, f"{base_path.rstrip('/')}/{name}") for name, df in tables.items()}
+def write_reports(tables: dict[str, DataFrame], base_path: str, parallelism: int = 4) -> dict[str, str]:
+    """Write every table under `base_path/<name>`, up to `parallelism` at once (each is a
+    separate Spark job); returns the folder of each."""
+    paths = {name: f"{base_path.rstrip('/')}/{name}" for name in tables}
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
+        for future in [pool.submit(write_report, df, paths[name]) for name, df in tables.items()]:
+            future.result()
+    return paths
 
 
 # What a report folder of the stored prediction frames reads back as: the table itself.
