@@ -10,6 +10,7 @@ folder under the session's shared checkpoint folder is used.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -69,6 +70,16 @@ def prepare_features(current: DataFrame) -> PreparedFeatures:
     return PreparedFeatures(fitted, encoded)
 
 
+def _save_preprocessing_and_features(prepared: PreparedFeatures, out: str) -> None:
+    """Save the fitted preprocessing and write the feature table side by side."""
+    wide = prepared.encoded.select(LOAN_SPEC.key, "split", "label", vector_to_array("features").alias("features"))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        saved = pool.submit(prepared.fitted.save, f"{out}/preprocessing")
+        written = pool.submit(write_report, wide, f"{out}/features")
+        saved.result()
+        written.result()
+
+
 def _entries(spark: SparkSession, base_dir: str, names=None) -> list[models.ModelEntry]:
     entries = models.catalog_entries(read_table(spark, base_dir, "model_catalog"))
     return [e for e in entries if names is None or e.name in names]
@@ -117,10 +128,7 @@ def feature_preparation_job(spark: SparkSession, base_dir: str, out_dir: str | N
     out = out_dir or run_dir(spark, "feature_preparation")
     prepared = prepare_features(_current(spark, base_dir))
     try:
-        prepared.fitted.save(f"{out}/preprocessing")
-        wide = prepared.encoded.select(LOAN_SPEC.key, "split", "label",
-                                       vector_to_array("features").alias("features"))
-        write_report(wide, f"{out}/features")
+        _save_preprocessing_and_features(prepared, out)
     finally:
         prepared.release()
     table = read_report(spark, f"{out}/features").withColumn("features", array_to_vector("features"))
@@ -244,9 +252,7 @@ def run_classification(spark: SparkSession, base_dir: str, out: str) -> Classifi
     catalog = read_table(spark, base_dir, "model_catalog")
     prepared = prepare_features(current)
     try:
-        prepared.fitted.save(f"{out}/preprocessing")
-        write_report(prepared.encoded.select(LOAN_SPEC.key, "split", "label",
-                                             vector_to_array("features").alias("features")), f"{out}/features")
+        _save_preprocessing_and_features(prepared, out)
         trained = models.train_models(prepared.train(), models.catalog_entries(catalog))
         models.save_models(trained, f"{out}/models")
         write_report(models.score_all(trained, prepared.test()), f"{out}/scored")
