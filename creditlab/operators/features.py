@@ -71,7 +71,8 @@ class FittedFeatures:
 
     def save(self, path: str) -> None:
         self.model.write().overwrite().save(f"{path}/pipeline")
-        spark = SparkSession.getActiveSession()
+        # The active session is per thread; a save running in a worker thread uses the default.
+        spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
         meta = {"means": self.fills.means if self.fills else None,
                 "modes": self.fills.modes if self.fills else None,
                 "slot_names": self.slot_names}
