@@ -1,41 +1,16 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the same Parquet tables."""
+"""Fixtures: one local Spark session for the whole run and a fresh scratch folder per test."""
 
 from __future__ import annotations
 
-import math
-import os
 import tempfile
-from decimal import Decimal
 
-import duckdb
 import pytest
-from pyspark.sql import SparkSession
-
-TABLES = ("loan_applications", "application_feed", "model_scores", "branches", "model_catalog")
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(name: str = "sf0.01") -> str:
-    return os.path.join(data_root(), name)
+from support import make_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="creditlab-tests-")
-    session = (SparkSession.builder.master("local[8]")
-               .appName("creditlab-tests")
-               .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.driver.memory", "8g")
-               .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-               .getOrCreate())
-    session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    session = make_session()
     yield session
     session.stop()
 
@@ -43,45 +18,3 @@ def spark():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="creditlab-run-")
-
-
-def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(base_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6) + 0.0
-    if isinstance(v, Decimal):
-        return round(float(v), 6) + 0.0
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tzinfo") and hasattr(v, "timestamp") and v.tzinfo is not None:
-        return v.replace(tzinfo=None) if v.utcoffset().total_seconds() == 0 else v
-    return v
-
-
-def normalised_rows(rows) -> list:
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
-
-
-def assert_same_rows(spark_df, con, sql: str) -> None:
-    """Compare a Spark result with a DuckDB query: names, then rows (doubles to 6 places)."""
-    got = spark_df.collect()
-    rel = con.sql(sql)
-    assert list(spark_df.columns) == list(rel.columns), (spark_df.columns, rel.columns)
-    want = rel.fetchall()
-    g, w = normalised_rows(got), normalised_rows(want)
-    assert len(g) == len(w), (len(g), len(w))
-    mismatches = [(a, b) for a, b in zip(g, w) if a != b]
-    assert not mismatches, mismatches[:5]

@@ -8,7 +8,7 @@ import math
 
 import numpy as np
 import pytest
-from conftest import sf_dir
+from support import sf_dir
 from pyspark.sql import functions as F
 
 from creditlab.operators import models
