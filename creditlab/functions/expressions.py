@@ -80,12 +80,6 @@ def utc_month(ts: str | Column) -> Column:
     return F.trunc(utc_date(ts), "month")
 
 
-def hours_between(later: str | Column, earlier: str | Column) -> Column:
-    """Signed difference of two instants in hours, as a double."""
-    return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))).cast("double") / F.lit(
-        float(MICROS_PER_HOUR))
-
-
 def is_usable_number(c: str | Column) -> Column:
     """True when a numeric value is neither null nor NaN."""
     col = _col(c)

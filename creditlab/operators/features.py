@@ -65,10 +65,6 @@ class FittedFeatures:
     def transform(self, df: DataFrame) -> DataFrame:
         return self.model.transform(self.prepare(df))
 
-    def category_labels(self) -> dict[str, list[str]]:
-        indexer = self.model.stages[0]
-        return dict(zip(self.spec.categorical, (list(x) for x in indexer.labelsArray)))
-
     def save(self, path: str) -> None:
         self.model.write().overwrite().save(f"{path}/pipeline")
         # The active session is per thread; a save running in a worker thread uses the default.

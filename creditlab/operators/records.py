@@ -197,17 +197,18 @@ def _commit_log(spark, target: str) -> DataFrame | None:
 def _latest_paths(spark, target: str, buckets_wanted=None) -> tuple[int, list[str]]:
     """Last commit number and the newest data folder of every (wanted) bucket.
 
-    The commit log has one row per (commit, bucket) written, so it holds at most
-    buckets x merges rows, and the per-bucket answer at most `buckets` rows.
+    The commit log has one row per (commit, bucket) written; the per-bucket answer has at
+    most `buckets` rows, and the last commit is the largest of their commits.
     """
     log = _commit_log(spark, target)
     if log is None:
         return -1, []
-    last = log.agg(F.max("commit")).first()[0]
-    newest = log.groupBy("bucket").agg(F.max_by("folder", "commit").alias("folder"))
-    if buckets_wanted is not None:
-        newest = newest.where(F.col("bucket").isin(list(buckets_wanted)))
-    return last, [f"{target}/data/{r.folder}/bucket={r.bucket}" for r in newest.collect()]
+    newest = log.groupBy("bucket").agg(F.max("commit").alias("commit"),
+                                       F.max_by("folder", "commit").alias("folder")).collect()
+    last = max((r.commit for r in newest), default=-1)
+    wanted = None if buckets_wanted is None else set(buckets_wanted)
+    return last, [f"{target}/data/{r.folder}/bucket={r.bucket}" for r in newest
+                  if wanted is None or r.bucket in wanted]
 
 
 def merge_into_current(batch: DataFrame, target: str, key: str = KEY, order: tuple[str, ...] = ORDER,
