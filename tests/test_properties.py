@@ -155,3 +155,19 @@ def test_scored_coverage_counts_every_stored_row(spark, base):
     assert sum(r.n_rows for r in cov) == stored.count()
     assert all(r.n_repeat_rows >= 0 and r.n_applications <= r.n_rows for r in cov)
     assert math.isclose(sum(r.n_rows - r.n_repeat_rows for r in cov), stored.distinct().count())
+
+
+def test_running_totals_without_broadcast_give_the_same_answer(spark, monkeypatch):
+    from creditlab.operators import ordered
+    rng = random.Random(5)
+    rows = [(f"g{g}", float(v), 1) for g in range(12) for v in rng.sample(range(100), 20)]
+    df = spark.createDataFrame(rows, "g string, v double, w int")
+    # A tiny bound forces the shuffle-join path for the cut points and the offsets.
+    monkeypatch.setattr(ordered, "BROADCAST_MAX_ROWS", 8)
+    ranged, few_groups = ordered.assign_ranges(df, ["g"], "v", 4)
+    assert not few_groups
+    got = {(r.g, r.v): r.cum_w for r in running_totals(df, ["g"], "v", ["w"], ranges=4).collect()}
+    for g in {g for g, _, _ in rows}:
+        for i, v in enumerate(sorted(v for k, v, _ in rows if k == g)):
+            assert got[(g, v)] == i + 1
+    assert ranged.count() == len(rows)
