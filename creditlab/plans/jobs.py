@@ -1,8 +1,10 @@
-"""Model jobs: feature preparation, training, evaluation, batch scoring and the full report.
+"""Encoding reports and model jobs: feature preparation, training, evaluation, batch
+scoring and the full report.
 
-Each job fits on training rows only (fills, category indexes, scaling and models), writes
-its outputs as tables under one run folder, and returns a table read back from there, so
-the returned DataFrame's lineage starts at a written table rather than at the fits.
+Everything is fitted on training rows only (fills, category indexes, scaling and models).
+The encoding reports return lazy long-format views; each job writes its outputs as tables
+under one run folder and returns a table read back from there, so the returned DataFrame's
+lineage starts at a written table rather than at the fits.
 
 Functions take `(spark, base_dir)` plus an optional output folder; without one, a fresh
 folder under the session's shared checkpoint folder is used.
