@@ -35,3 +35,15 @@ def test_exact_quantiles_equal_linear_interpolation(spark, groups, ranges):
         values = [v for k, v in groups if k == g]
         want = np.quantile(values, probs, method="linear")
         assert [got[g][f"q_{i}"] for i in range(len(probs))] == pytest.approx(list(want))
+
+
+@SETTINGS
+@given(ids=st.lists(st.integers(-(2 ** 63), 2 ** 63 - 1), min_size=1, max_size=30, unique=True))
+def test_split_bucket_matches_md5_of_seeded_key(spark, ids):
+    import hashlib
+
+    from creditlab.functions.expressions import split_bucket
+    df = spark.createDataFrame([(i,) for i in ids], "application_id long")
+    got = {r.application_id: r.bucket for r in df.select("application_id", split_bucket("application_id").alias("bucket"))
+           .collect()}
+    assert got == {i: int(hashlib.md5(f"42:{i}".encode()).hexdigest()[:8], 16) % 10_000 for i in ids}
