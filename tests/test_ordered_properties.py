@@ -47,3 +47,18 @@ def test_split_bucket_matches_md5_of_seeded_key(spark, ids):
     got = {r.application_id: r.bucket for r in df.select("application_id", split_bucket("application_id").alias("bucket"))
            .collect()}
     assert got == {i: int(hashlib.md5(f"42:{i}".encode()).hexdigest()[:8], 16) % 10_000 for i in ids}
+
+
+@SETTINGS
+@given(picks=st.lists(st.tuples(st.sampled_from(["Male", "Female", "Yes", "No", "3+", "Not Graduate"]),
+                                st.sampled_from(["", " ", "  ", "\t"]), st.sampled_from(["", " ", "\t "]),
+                                st.booleans()), min_size=1, max_size=20))
+def test_category_normalize_ignores_case_and_surrounding_space(spark, picks):
+    from creditlab.operators.quality import canonical
+    from creditlab.spec import CANONICAL_VALUES
+    values = [(i, lead + (v.upper() if shout else v.lower()) + trail) for i, (v, lead, trail, shout) in enumerate(picks)]
+    df = spark.createDataFrame(values, "id long, v string")
+    allowed = CANONICAL_VALUES["gender"] + CANONICAL_VALUES["married"] + CANONICAL_VALUES["dependents"] \
+        + CANONICAL_VALUES["education"]
+    got = {r.id: r.c for r in df.select("id", canonical("v", allowed).alias("c")).collect()}
+    assert got == {i: v for i, (v, _, _, _) in enumerate(picks)}
