@@ -1,4 +1,4 @@
-"""Property-based checks of the ordered-statistics building blocks on generated inputs."""
+"""Property-based checks on generated inputs: ordered statistics, the split bucket and canonical spellings."""
 
 from __future__ import annotations
 
