@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -41,3 +41,14 @@ def _is_local(spark: SparkSession) -> bool:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path for one run of job `name` (created by its first write)."""
     return f"{shared_dir(spark)}/creditlab/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as Parquet under the shared folder and return the table read back.
+
+    Later steps start from these files, so their lineage is short and a lost executor costs
+    no more than re-reading them.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -28,6 +28,7 @@ def make_session() -> SparkSession:
                .appName("creditlab-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "8g")
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
