@@ -164,7 +164,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
             yield rows[rows["starts"].map(len) > 0]
 
     found = written(docs.select("id", "text").mapInPandas(cut, SEGMENTS), "segments")
-    again = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written first, so that the join can split an anchor that much of the corpus shares.
+    again = written(found.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors-seen-again")
     maybe = written(found.join(again, "anchor", "left_semi"), "repeated-anchors")
     # Equal segments are read from one of the documents that hold them.
     wanted = (maybe.groupBy("segment").agg(F.count("*").alias("copies"), F.min(F.struct("id", "start", "size", "lead", "anchor")).alias("at"))

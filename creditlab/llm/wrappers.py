@@ -69,13 +69,17 @@ class Blocks(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
+        inside = bool(self.open and self.open[-1][2])
+        if not attrs and tag not in ASIDE:
+            self.open.append((tag, tag, inside or tag in HIDDEN))
+            return
         named = dict(attrs)
         words = {w for k in ("class", "id") for w in re.split(r"[^a-z0-9]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", named.get(k) or "").lower())}
         hidden = "hidden" in named or named.get("aria-hidden") == "true" or "display:none" in (named.get("style") or "").replace(" ", "")
         # An article's own header holds its headline.
         aside = tag in ASIDE and not (tag == "header" and any(t in ("article", "main") for t, _, _ in self.open))
         marked = bool(words & MARKS) and tag not in ("html", "body", "article", "main") and not (tag == "header" and not aside)
-        out = bool(self.open and self.open[-1][2]) or tag in HIDDEN or aside or hidden or marked or (named.get("role") or "").lower() in ROLES
+        out = inside or tag in HIDDEN or aside or hidden or marked or (named.get("role") or "").lower() in ROLES
         label = ".".join([tag, *sorted((named.get("class") or "").split()[:1])])
         self.open.append((tag, label, out))
 
