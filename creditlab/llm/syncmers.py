@@ -118,3 +118,14 @@ def likeness(a: Column | str, b: Column | str, kept: int = KEPT) -> Column:
         return pd.Series([resemblance(x, y, kept) for x, y in zip(left, right)], dtype="float64")
 
     return of(a, b)
+
+
+def compared(text: Column | str, *others: Column | str, k: int = K, inner: int = INNER, kept: int = KEPT) -> Column:
+    """One struct for several text columns: fingerprints, of all in order, and likeness, of the
+    first to each other. Texts pass through Python once; null counts as the empty text."""
+    @F.pandas_udf("fingerprints array<string>, likeness array<double>")
+    def of(*columns: pd.Series) -> pd.DataFrame:
+        marks = [[sketch(t, k, inner, kept) for t in texts] for texts in zip(*columns)]
+        return pd.DataFrame({"fingerprints": marks, "likeness": [[resemblance(m[0], other, kept) for other in m[1:]] for m in marks]})
+
+    return of(*[F.coalesce(t, F.lit("")) for t in (text, *others)])
