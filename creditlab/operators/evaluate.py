@@ -417,3 +417,43 @@ FROM labelled l LEFT JOIN current_applications c USING (application_id)
 WHERE l.prediction <> l.label
 """
 
+
+
+def score_calibration(scored: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Per model and decile of its class-1 score: rows, approvals, approval share and score range.
+    Tied scores share the decile of the lowest of them, so heavy ties can leave deciles out."""
+    rt = running_totals(score_steps(scored), ["model"], "score", ["pos", "neg"], descending=False, ranges=ranges)
+    n = F.col("pos") + F.col("neg")
+    smaller, every = F.col("cum_pos") + F.col("cum_neg") - n, F.col("_group_pos") + F.col("_group_neg")
+    return (rt.withColumn("n_rows", n).withColumn("decile", (F.floor(10 * smaller / every) + 1).cast("int"))
+            .groupBy("model", "decile").agg(
+                F.sum("n_rows").alias("n"), F.sum("pos").alias("n_approved"), (F.sum("pos") / F.sum("n_rows")).alias("approval_share"),
+                F.min("score").alias("min_score"), (F.sum(F.col("score") * F.col("n_rows")) / F.sum("n_rows")).alias("mean_score"),
+                F.max("score").alias("max_score")))
+
+
+SCORE_CALIBRATION_SQL = f"""
+WITH {SCORED_CTE},
+d AS (SELECT model, score, label, CAST(1 + floor(10.0 * (rank() OVER (PARTITION BY model ORDER BY score) - 1)
+        / count(*) OVER (PARTITION BY model)) AS INTEGER) AS decile FROM labelled)
+SELECT model, decile, count(*) AS n, count(*) FILTER (WHERE label = 1) AS n_approved,
+  count(*) FILTER (WHERE label = 1) / count(*) AS approval_share, min(score) AS min_score, avg(score) AS mean_score, max(score) AS max_score
+FROM d GROUP BY 1, 2
+"""
+
+
+def holdout_metrics_by_branch(scored: DataFrame, current: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Accuracy and exact ROC AUC of each model per branch, with the branch's share of the model's
+    rows. Applications without a known branch form one group."""
+    located = labelled_only(scored).join(current.select("application_id", "branch_id"), "application_id", "left")
+    steps = located.groupBy("model", "branch_id", "score").agg(
+        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"),
+        F.count_if(F.col("label") == F.col("prediction")).alias("right"))
+    rt = running_totals(steps, ["model", "branch_id"], "score", ["pos", "neg"], descending=True, ranges=ranges)
+    area = F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2.0)
+    sums = rt.groupBy("model", "branch_id").agg(F.sum("pos").alias("p"), F.sum("neg").alias("q"), F.sum("right").alias("right"),
+                                                F.sum(area).alias("area")).withColumn("n", F.col("p") + F.col("q"))
+    # One row per model and branch is left for this window.
+    return sums.select("model", "branch_id", "n", (F.col("n") / F.sum("n").over(Window.partitionBy("model"))).alias("row_share"),
+                       (F.col("right") / F.col("n")).alias("accuracy"),
+                       F.when((F.col("p") > 0) & (F.col("q") > 0), F.col("area") / (F.col("p").cast("double") * F.col("q"))).alias("auc"))

@@ -15,7 +15,7 @@ import json
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,10 @@ def _idx(c: str) -> str:
     return f"{c}_idx"
 
 
+def _marked(c: str) -> str:
+    return f"{c}_marked"
+
+
 def _vec(c: str) -> str:
     return f"{c}_vec"
 
@@ -35,8 +39,11 @@ def _vec(c: str) -> str:
 def encoding_pipeline(spec: TableSpec = LOAN_SPEC, scale: bool = True) -> Pipeline:
     """One multi-column indexer and encoder, the assembler and (optionally) the scaler."""
     cats = list(spec.categorical)
+    # Spark ML can't name a slot after an empty string, so values are indexed behind a mark.
+    marked = ", ".join(f"concat('=', `{c}`) AS `{_marked(c)}`" for c in cats)
     stages = [
-        StringIndexer(inputCols=cats, outputCols=[_idx(c) for c in cats],
+        SQLTransformer(statement=f"SELECT *, {marked} FROM __THIS__"),
+        StringIndexer(inputCols=[_marked(c) for c in cats], outputCols=[_idx(c) for c in cats],
                       stringOrderType="frequencyDesc", handleInvalid="keep"),
         # The indexer's extra "unknown" index is the dropped last category: all zeros.
         OneHotEncoder(inputCols=[_idx(c) for c in cats], outputCols=[_vec(c) for c in cats], dropLast=True),
@@ -83,10 +90,10 @@ class FittedFeatures:
 
 
 def slot_names_of(model: PipelineModel, spec: TableSpec = LOAN_SPEC) -> list[str]:
-    labels = model.stages[0].labelsArray
+    labels = model.stages[1].labelsArray
     names = list(NUMERIC_SLOTS)
     for c, values in zip(spec.categorical, labels):
-        names += [f"{c}={v}" for v in values]
+        names += [f"{c}{v}" for v in values]
     return names
 
 

@@ -8,7 +8,6 @@ shared by every fit, then released.
 
 from __future__ import annotations
 
-import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -25,10 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TREE_MODELS = ("decision_tree", "random_forest", "gradient_boosted_trees")
-LINEAR_MODELS = ("logistic_regression", "linear_svc")
 DEFAULT_SEED = 42
-# Training rows per partition; dense 64-slot vectors make this roughly 150 MB per task.
-ROWS_PER_PARTITION = 250_000
+# Partitions that all fits share; raise it with the number of training rows.
+TRAINING_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -91,38 +89,29 @@ def training_frame(encoded: DataFrame, key: str = "application_id") -> DataFrame
     return encoded.select(key, F.col("label").cast("double").alias("label_d"), "features")
 
 
-def training_partitions(rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
-    """Partitions for the linear fits of a frame of `rows` rows.
-
-    Linear models run one tree-aggregate job per optimizer step, whose cost grows with
-    the number of tasks, so they get ~250k rows per task; tree models split every level
-    over all of the frame's partitions and keep them.
-    """
-    return max(1, math.ceil(rows / rows_per_partition))
-
-
 def train_models(encoded_train: DataFrame, entries: list[ModelEntry], adjust=None,
-                 parallelism: int = 4) -> TrainedModels:
+                 parallelism: int = 4, partitions: int = TRAINING_PARTITIONS) -> TrainedModels:
     """Fit every entry on the same persisted rows; a failing model is recorded, not fatal.
 
     Up to `parallelism` fits run at once from a thread pool, as Spark ML's tuning does:
     their iterative jobs are short, so running them side by side keeps the executors busy.
     `adjust`, when given, may change each estimator before fitting (e.g. more iterations).
-    Raises when no model fits or when the training rows hold a single class.
+    Training rows are dealt to `partitions` by key and sorted by it: tree models sample rows for
+    their split points in that order, so a refit gives the same model whatever the session's
+    settings. Raises when no model fits or when the training rows hold a single class.
     """
-    train = training_frame(encoded_train).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = training_frame(encoded_train)
+    key = rows.columns[0]
+    train = rows.repartition(partitions, key).sortWithinPartitions(key).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         classes = train.agg(F.count_if(F.col("label_d") == 1.0).alias("pos"),
                             F.count_if(F.col("label_d") == 0.0).alias("neg")).first()
         if not classes["pos"] or not classes["neg"]:
             raise ValueError("training rows hold a single class; nothing can be learned")
-        parts = training_partitions(classes["pos"] + classes["neg"])
-        linear_input = train.coalesce(parts) if parts < train.rdd.getNumPartitions() else train
 
         def fit(entry: ModelEntry):
             estimator = build_estimator(entry)
-            rows = linear_input if entry.name in LINEAR_MODELS else train
-            return (adjust(estimator) if adjust else estimator).fit(rows)
+            return (adjust(estimator) if adjust else estimator).fit(train)
 
         fitted, failures = {}, []
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(entries)))) as pool:
@@ -131,7 +120,7 @@ def train_models(encoded_train: DataFrame, entries: list[ModelEntry], adjust=Non
                 try:
                     fitted[entry.name] = future.result()
                 except Exception as exc:
-                    failures.append((entry.name, f"{type(exc).__name__}: {exc}"[:2000]))
+                    failures.append((entry.name, f"{type(exc).__name__}: {exc}"))
         if not fitted:
             raise RuntimeError(f"no model could be fitted: {failures}")
         return TrainedModels(fitted, {e.name: e for e in entries}, failures)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlab.functions.expressions import MICROS_PER_HOUR, utc_month
+from creditlab.sources.tables import read_if_exists
 
 KEY = "application_id"
 ORDER = ("ingested_at", "record_id")
@@ -173,11 +174,8 @@ FROM d GROUP BY 1
 
 def latest_version(spark, table: str, below: int = 2**62) -> int | None:
     """Highest `version=<n>` partition of a versioned table below `below` (None if none)."""
-    try:
-        versions = spark.read.parquet(table)
-    except Exception:
-        return None
-    if "version" not in versions.columns:
+    versions = read_if_exists(spark, table, "version long")
+    if versions is None:
         return None
     return versions.where(F.col("version") < below).agg(F.max("version")).first()[0]
 
@@ -188,10 +186,7 @@ def key_bucket(key: str = KEY, buckets: int = 64) -> Column:
 
 
 def _commit_log(spark, target: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{target}/_commits")
-    except Exception:
-        return None
+    return read_if_exists(spark, f"{target}/_commits", "commit int, folder string, bucket int, buckets int")
 
 
 def _latest_paths(spark, target: str, buckets_wanted=None) -> tuple[int, list[str]]:
@@ -225,6 +220,10 @@ def merge_into_current(batch: DataFrame, target: str, key: str = KEY, order: tup
     """
     spark = batch.sparkSession
     tagged = batch.withColumn("_bucket", key_bucket(key, buckets))
+    log = _commit_log(spark, target)
+    kept = log and log.agg(F.max("buckets")).first()[0]
+    if kept and kept != buckets:
+        raise ValueError(f"the table was made with {kept} buckets, not {buckets}")
     touched = [r[0] for r in tagged.select("_bucket").distinct().collect()]
     last, paths = _latest_paths(spark, target, touched)
     merged = tagged.drop("_bucket")
@@ -235,8 +234,9 @@ def merge_into_current(batch: DataFrame, target: str, key: str = KEY, order: tup
     # One task per bucket writes that bucket's file: no small-file fan-out per merge.
     (current_records(merged, key, order).withColumn("bucket", key_bucket(key, buckets))
      .repartition("bucket").write.mode("append").partitionBy("bucket").parquet(f"{target}/data/{folder}"))
-    log_rows = [(commit, folder, int(b)) for b in touched]
-    (spark.createDataFrame(log_rows, "commit int, folder string, bucket int")
+    log_rows = [(commit, folder, int(b), buckets) for b in touched]
+    (spark.createDataFrame(log_rows, "commit int, folder string, bucket int, buckets int")
+     .coalesce(1)  # one file, so that readers see the whole commit or nothing
      .write.mode("append").parquet(f"{target}/_commits"))
     return commit
 

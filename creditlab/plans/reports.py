@@ -219,6 +219,14 @@ def misclassified_applications(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.misclassified_applications(scored(spark, base_dir), current(spark, base_dir))
 
 
+def score_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ev.score_calibration(scored(spark, base_dir))
+
+
+def holdout_metrics_by_branch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ev.holdout_metrics_by_branch(scored(spark, base_dir), current(spark, base_dir))
+
+
 def report_write(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the stored prediction frames as a report folder and return what reads back."""
     path = out_dir or run_dir(spark, "report_write")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -22,3 +23,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """A Parquet table, or None if nothing lies at `path`; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

@@ -46,7 +46,7 @@ def test_distinct_applications_approx_within_three_percent(spark, base):
              .groupBy("branch_id").agg(F.count_distinct("application_id").alias("n")).collect()}
     assert approx.keys() == exact.keys()
     for k, n in exact.items():
-        assert abs(approx[k] - n) <= 0.03 * n + 1
+        assert abs(approx[k] - n) <= 0.03 * n
 
 
 def _exact_auc(rows):
