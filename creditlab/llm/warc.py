@@ -152,7 +152,9 @@ def read_records(selected: DataFrame, folder: str, keep_payload: bool = True, ga
         return key, outer["WARC-Target-URI"], kind, refers_to, size, named, payload if keep_payload else None
 
     near = F.floor(F.col("offset") / READ_BYTES).alias("part")
-    return (selected.select("file", "offset", "length", near).repartition("file", "part").sortWithinPartitions("file", "offset")
+    # Index rows are tiny, what they name is not: the number of tasks follows the latter.
+    tasks = max(1, (selected.agg(F.sum("length")).first()[0] or 0) // READ_BYTES * 2)
+    return (selected.select("file", "offset", "length", near).repartition(tasks, "file", "part").sortWithinPartitions("file", "offset")
             .mapInPandas(read, RECORDS))
 
 
