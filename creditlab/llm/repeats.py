@@ -12,7 +12,8 @@ same document or another.
    per segment: it updates the suffix order, whose preceding symbols are that column of the
    collection's Burrows-Wheeler transform, and the common prefix of neighbours. Suffixes of
    different columns never meet, so each round orders its own column only. Columns lie in a
-   sequential file outside memory.
+   sequential file outside memory. The segments of a crowded anchor are dealt to parts, and every
+   two parts meet in a collection, so that no task holds them all.
 3. Suffixes that share at least `length` bytes with a neighbour, or whose segment occurs more
    than once, mark their bytes in every document that holds the segment.
 """
@@ -33,6 +34,8 @@ from creditlab.plans.workspace import written
 
 LENGTH = 400
 ANCHOR = 48
+# Anchors with more distinct segments than this are compared in cells of at most about twice as many.
+CELL = 50_000
 # Fills segments to equal width; no byte of UTF-8 text has this value.
 NONE = 0xFF
 SEGMENTS = "id long, start long, size int, lead int, anchor long, segment binary"
@@ -132,7 +135,7 @@ class Collection:
         return starts, ends
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, cell: int = CELL) -> DataFrame:
     """(id, spans): for each document of `docs` (id, text) that repeated strings touch, the byte
     spans (from, to) they cover, in no set order and possibly overlapping."""
     def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -154,13 +157,15 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
             yield pd.DataFrame(rows, columns=["anchor", "segment", "copies", "lead", "data"])
 
     def match(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        collection, names = Collection(length, anchor), []
+        collection, names = Collection(length, anchor), {}
         for batch in batches:
+            # Cells of a crowded anchor may share a task, and with it their segments.
+            batch = batch[[s not in names for s in batch["segment"]]].drop_duplicates("segment")
             if len(batch):
                 collection.add(batch["data"].tolist(), batch["lead"].to_numpy("i8"), batch["copies"].to_numpy("i8"))
-                names += batch["segment"].tolist()
+                names |= dict.fromkeys(batch["segment"])
         if names:
-            rows = pd.DataFrame({"segment": names}).assign(**dict(zip(("starts", "ends"), collection.repeated_runs())))
+            rows = pd.DataFrame({"segment": list(names)}).assign(**dict(zip(("starts", "ends"), collection.repeated_runs())))
             yield rows[rows["starts"].map(len) > 0]
 
     found = written(docs.select("id", "text").mapInPandas(cut, SEGMENTS), "segments")
@@ -168,10 +173,17 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
     again = written(found.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors-seen-again")
     maybe = written(found.join(again, "anchor", "left_semi"), "repeated-anchors")
     # Equal segments are read from one of the documents that hold them.
-    wanted = (maybe.groupBy("segment").agg(F.count("*").alias("copies"), F.min(F.struct("id", "start", "size", "lead", "anchor")).alias("at"))
-              .groupBy("at.id").agg(F.collect_list(F.struct("segment", "copies", "at.start", "at.size", "at.lead", "at.anchor")).alias("wanted")))
+    distinct = written(maybe.groupBy("segment").agg(F.count("*").alias("copies"), F.min(F.struct("id", "start", "size", "lead", "anchor")).alias("at")),
+                       "distinct-segments")
+    wanted = distinct.groupBy("at.id").agg(F.collect_list(F.struct("segment", "copies", "at.start", "at.size", "at.lead", "at.anchor")).alias("wanted"))
     texts = docs.join(wanted, "id").select("text", "wanted").mapInPandas(text_of, "anchor long, segment binary, copies long, lead int, data binary")
-    runs = written(texts.repartition("anchor").mapInPandas(match, "segment binary, starts array<int>, ends array<int>"), "repeated-runs")
+    crowded = (distinct.groupBy("at.anchor").count().where(F.col("count") > cell)
+               .select("anchor", F.ceil(F.col("count") / cell).cast("int").alias("parts")))
+    dealt = (texts.join(crowded, "anchor", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+             .withColumn("part", F.pmod(F.xxhash64("segment"), F.col("parts")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    cells = dealt.repartition("anchor", F.least("part", "other"), F.greatest("part", "other")).select("segment", "copies", "lead", "data")
+    runs = written(cells.mapInPandas(match, "segment binary, starts array<int>, ends array<int>"), "repeated-runs")
     run = F.explode(F.arrays_zip("starts", "ends")).alias("run")
     return (maybe.join(runs, "segment").select("id", "start", run)
             .select("id", (F.col("start") + F.col("run.starts")).alias("from"), (F.col("start") + F.col("run.ends")).alias("to"))
@@ -201,7 +213,7 @@ def remaining(text: str, spans: str, whole_characters: bool = False) -> Column:
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
-                   anchor: int = ANCHOR, whole_characters: bool = False) -> DataFrame:
+                   anchor: int = ANCHOR, whole_characters: bool = False, cell: int = CELL) -> DataFrame:
     """`docs` with two more columns: kept, what is left of the text (see `remaining`), and n_spans,
     the number of separate runs removed; they replace columns of these names.
 
@@ -210,7 +222,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     than `length` bytes are kept whole.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).where("id is not null")
-    spans = written(repeated_spans(texts, length, anchor).select(F.col("id").alias("_id"), F.col("spans").alias("_spans")), "repeated-spans")
+    spans = written(repeated_spans(texts, length, anchor, cell).select(F.col("id").alias("_id"), F.col("spans").alias("_spans")), "repeated-spans")
     joined = docs.join(spans, docs[id_col].cast("long") == spans["_id"], "left")
     return (joined.withColumn("_left", remaining(text_col, "_spans", whole_characters))
             .withColumns({"kept": F.col("_left.kept"), "n_spans": F.col("_left.n_spans")}).drop("_id", "_spans", "_left"))

@@ -118,13 +118,14 @@ def test_crowded_keys_lose_no_link(spark):
     assert whole == split
 
 
-def test_repeats_equal_brute_force(spark):
+@pytest.mark.parametrize("cell", [repeats.CELL, 3])
+def test_repeats_equal_brute_force(spark, cell):
     rng = random.Random(7)
     passages = ["".join(rng.choice("abcdé") for _ in range(90)) for _ in range(4)]
     texts = [rng.choice(passages)[rng.randint(0, 40):] + "".join(rng.choice("xyzß") for _ in range(rng.randint(0, 50))) for _ in range(40)]
     texts += [None, "", "a" * 100, "ab" * 60]
     got = repeats.remove_repeats(spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, spans string"),
-                                 length=20, anchor=6).collect()
+                                 length=20, anchor=6, cell=cell).collect()
     data = [(t or "").encode() for t in texts]
     seen = collections.Counter(d[i:i + 20] for d in data for i in range(len(d) - 19))
     for r in got:
