@@ -9,13 +9,13 @@ task holds all scores of a model. Ratios with a zero denominator are 0.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlab.functions.expressions import class_one_score
 from creditlab.operators.ordered import bounded_broadcast, count_below, running_totals
 from creditlab.operators.records import CURRENT_APPLICATIONS_CTE
+from creditlab.plans.workspace import written
 
 METRICS = ("accuracy", "precision", "recall", "f1")
 
@@ -178,7 +178,7 @@ def score_steps(scored: DataFrame, score_col: str = "score") -> DataFrame:
 
 
 def _roc_running(scored: DataFrame, ranges: int | None) -> DataFrame:
-    steps = score_steps(scored).persist(StorageLevel.MEMORY_AND_DISK)
+    steps = written(score_steps(scored), "score-steps")
     return running_totals(steps, ["model"], "score", ["pos", "neg"], descending=True, ranges=ranges)
 
 
@@ -262,10 +262,10 @@ def roc_auc_binned(scored_with_raw: DataFrame, bins: int = 1000) -> DataFrame:
     Bin edges are approximate row quantiles per model; ties always share a bin.
     """
     labelled = labelled_only(scored_with_raw)
-    steps = score_steps(labelled, "raw_score").persist(StorageLevel.MEMORY_AND_DISK)
+    steps = score_steps(labelled, "raw_score")
     cuts = labelled.groupBy("model").agg(
         F.percentile_approx("raw_score", [i / bins for i in range(1, bins)], 10 * bins).alias("_cuts"))
-    cuts = bounded_broadcast(cuts.persist(), 1000)
+    cuts = bounded_broadcast(written(cuts, "score-cuts"), 1000)
     binned = steps.join(cuts, "model").select(
         "model", "pos", "neg", count_below(F.col("_cuts"), F.col("score"), bins - 1).alias("bin"))
     per_bin = binned.groupBy("model", "bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))

@@ -17,23 +17,23 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditlab.plans.workspace import written
+
 # Largest number of rows a derived table may have to be broadcast; beyond it, a shuffle
 # join (with adaptive skew handling) is used instead.
 BROADCAST_MAX_ROWS = 1_000_000
-# Ordered ranges per group: about this many pre-aggregated rows each, within these bounds.
+# Ordered ranges per group: about this many pre-aggregated rows each, and at least so many ranges.
 ROWS_PER_RANGE = 200_000
 MIN_RANGES = 16
-MAX_RANGES = 4096
 
 
 def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after checking that `small` has at most `max_rows` rows.
 
-    The caller should persist `small` when computing it twice would be costly.
+    The caller should write `small` down first when computing it twice would be costly.
     """
     n = small.limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small
@@ -75,8 +75,8 @@ def count_below(cuts: Column, value: Column, size_hint: int) -> Column:
 
 
 def ranges_for(rows: int, rows_per_range: int = ROWS_PER_RANGE) -> int:
-    """How many ordered ranges to cut: about `rows_per_range` rows each, within bounds."""
-    return int(min(MAX_RANGES, max(MIN_RANGES, math.ceil(rows / rows_per_range))))
+    """How many ordered ranges to cut: about `rows_per_range` rows each."""
+    return max(MIN_RANGES, math.ceil(rows / rows_per_range))
 
 
 def assign_ranges(df: DataFrame, keys: Sequence[str], order_col: str,
@@ -90,7 +90,7 @@ def assign_ranges(df: DataFrame, keys: Sequence[str], order_col: str,
     if ranges <= 1:
         return df.withColumn("_range", F.lit(0)), True
     max_groups = max(1, BROADCAST_MAX_ROWS // ranges)
-    cuts = range_cuts(df, keys, order_col, ranges).persist()
+    cuts = written(range_cuts(df, keys, order_col, ranges), "range-cuts")
     few_groups = cuts.limit(max_groups + 1).count() <= max_groups
     ranged = _join_on_keys(df, cuts, keys, few_groups)
     value = F.col(order_col).cast("double")
@@ -106,7 +106,7 @@ def running_totals(df: DataFrame, keys: Sequence[str], order_col: str, measures:
     row within its group) and `_group_<m>` / `_group_rows` totals of the group.
 
     Without `ranges`, the number of ranges grows with the input (about 200k rows each), so
-    no window partition outgrows a task however large the groups are. Persist `df` first
+    no window partition outgrows a task however large the groups are. Write `df` down first
     when it is costly to compute: it is read by the cut points, the sums and the totals.
     """
     keys = list(keys)
@@ -158,8 +158,8 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value_col: str, probs: S
     cumulative counts come from `running_totals`; no task ever holds a whole group.
     """
     keys = list(keys)
-    # Persisted: the cut points, the range totals and the running sums all read the counts.
-    counts = df.groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("_c")).persist(StorageLevel.MEMORY_AND_DISK)
+    # Written down: the cut points, the range totals and the running sums all read the counts.
+    counts = written(df.groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("_c")), "value-counts")
     cum = running_totals(counts, keys, value_col, ["_c"], ranges=ranges)
     # Each distinct value covers 0-based positions [cum - c, cum - 1].
     cum = cum.select(*keys, F.col(value_col).cast("double").alias("_v"),

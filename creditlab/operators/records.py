@@ -21,6 +21,8 @@ from creditlab.sources.tables import read_if_exists
 
 KEY = "application_id"
 ORDER = ("ingested_at", "record_id")
+# Buckets of a new current-applications table.
+BUCKETS = 16
 
 # Fields compared between the first and the current record of a corrected application.
 AUDITED_FIELDS = (
@@ -172,6 +174,17 @@ FROM d GROUP BY 1
 
 
 
+def previous_version(spark, table: str, version: int, schema: str) -> DataFrame | None:
+    """What a versioned table held before `version` (None if nothing). Versions follow each other,
+    so the one before is read from its own folder, without listing the others."""
+    if version == 0:
+        return None
+    found = read_if_exists(spark, f"{table}/version={version - 1}", schema)
+    if found is None and (latest := latest_version(spark, table, version)) is not None:
+        found = spark.read.schema(schema).parquet(f"{table}/version={latest}")
+    return found
+
+
 def latest_version(spark, table: str, below: int = 2**62) -> int | None:
     """Highest `version=<n>` partition of a versioned table below `below` (None if none)."""
     versions = read_if_exists(spark, table, "version long")
@@ -207,11 +220,11 @@ def _latest_paths(spark, target: str, buckets_wanted=None) -> tuple[int, list[st
 
 
 def merge_into_current(batch: DataFrame, target: str, key: str = KEY, order: tuple[str, ...] = ORDER,
-                       buckets: int = 16) -> int:
+                       buckets: int | None = None) -> int:
     """Merge a batch of landed records into a current-applications table; returns the commit.
 
-    Keys are hashed into `buckets` buckets (fixed for the life of a table; size it so one
-    bucket's current rows fit a task comfortably). A merge reads only the newest files of the
+    Keys are hashed into `buckets` buckets, a number that a table is made with (by default
+    `BUCKETS`) and keeps; more buckets let a batch of few keys rewrite less. A merge reads only the newest files of the
     buckets its batch touches, reduces them with the batch to one row per key by the
     current-record rule, appends the result under a new, uniquely named commit folder and
     then records the commit in the log; readers follow the log, so a merge that stops
@@ -219,11 +232,12 @@ def merge_into_current(batch: DataFrame, target: str, key: str = KEY, order: tup
     matter and merging a batch again changes nothing.
     """
     spark = batch.sparkSession
-    tagged = batch.withColumn("_bucket", key_bucket(key, buckets))
     log = _commit_log(spark, target)
     kept = log and log.agg(F.max("buckets")).first()[0]
-    if kept and kept != buckets:
+    if kept and buckets and kept != buckets:
         raise ValueError(f"the table was made with {kept} buckets, not {buckets}")
+    buckets = kept or buckets or BUCKETS
+    tagged = batch.withColumn("_bucket", key_bucket(key, buckets))
     touched = [r[0] for r in tagged.select("_bucket").distinct().collect()]
     last, paths = _latest_paths(spark, target, touched)
     merged = tagged.drop("_bucket")
@@ -231,9 +245,9 @@ def merge_into_current(batch: DataFrame, target: str, key: str = KEY, order: tup
         merged = spark.read.schema(batch.schema).parquet(*paths).unionByName(merged)
     commit = last + 1
     folder = f"commit={commit:08d}-{uuid.uuid4().hex[:8]}"
-    # One task per bucket writes that bucket's file: no small-file fan-out per merge.
+    # Rows of a bucket are written together, a large bucket by several tasks.
     (current_records(merged, key, order).withColumn("bucket", key_bucket(key, buckets))
-     .repartition("bucket").write.mode("append").partitionBy("bucket").parquet(f"{target}/data/{folder}"))
+     .hint("rebalance", F.col("bucket")).write.mode("append").partitionBy("bucket").parquet(f"{target}/data/{folder}"))
     log_rows = [(commit, folder, int(b), buckets) for b in touched]
     (spark.createDataFrame(log_rows, "commit int, folder string, bucket int, buckets int")
      .coalesce(1)  # one file, so that readers see the whole commit or nothing

@@ -122,7 +122,10 @@ def category_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def invalid_application_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.invalid_application_quarantine(current(spark, base_dir))
+    """Check the current applications, write the quarantined and the accepted ones to tables of
+    their own, and return the quarantined ones with their reasons."""
+    quarantined, _ = quality.write_checked(current(spark, base_dir), run_dir(spark, "input_check"))
+    return quarantined.select("application_id", "reasons")
 
 
 def combined_income(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -26,12 +26,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from creditlab.functions.expressions import utc_date
-from creditlab.operators.records import latest_version
+from creditlab.operators.records import latest_version, previous_version
 
 # The state function runs in Python workers; shipping this module's functions by value
 # means workers need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DELTA_SCHEMA = "day int, outcome string, delta long"
 STATE_SCHEMA = "ingested_us long, record_id long, day int, outcome string"
 DAY_COUNTS_SCHEMA = "day date, n_applications bigint, n_approved bigint, n_rejected bigint, n_other bigint"
@@ -39,7 +41,14 @@ DAY_COUNTS_SCHEMA = "day date, n_applications bigint, n_approved bigint, n_rejec
 
 def start_record_dedupe(records: DataFrame, out_path: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Append each distinct record once to `out_path` (Parquet)."""
+    """Append each distinct record once to `out_path` (Parquet).
+
+    Every record id ever seen stays in the state store, so the session must use the one that
+    keeps state on disk (RocksDB); fails otherwise.
+    """
+    provider = records.sparkSession.conf.get(STATE_STORE)
+    if "RocksDB" not in provider:
+        raise ValueError(f"set {STATE_STORE} to {ROCKSDB}: seen record ids outgrow memory")
     writer = (records.dropDuplicates(["record_id"]).writeStream.format("parquet")
               .option("path", out_path).option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -61,8 +70,8 @@ def track_current(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     for pdf in batches:
         if pdf.empty:
             continue
-        top = pdf.sort_values(["ingested_us", "record_id"]).iloc[-1]
-        candidate = (int(top["ingested_us"]), int(top["record_id"]), int(top["day"]), _outcome(top["status"]))
+        columns = (pdf[c].tolist() for c in ("ingested_us", "record_id", "day"))
+        candidate = max(zip(*columns, map(_outcome, pdf["status"])))
         if newest is None or candidate[:2] > newest[:2]:
             newest = candidate
     if newest is None:
@@ -88,12 +97,6 @@ def current_changes(records: DataFrame) -> DataFrame:
         track_current, DELTA_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
-def _version_counts(spark: SparkSession, table: str, below: int) -> DataFrame | None:
-    """The newest version below `below`, read by its own folder (so it may be rewritten)."""
-    latest = latest_version(spark, table, below)
-    return None if latest is None else spark.read.parquet(f"{table}/version={latest}")
-
-
 def fold_changes(changes: DataFrame, batch_id: int, table: str) -> None:
     """Add one micro-batch of changes to the latest day table and write version `batch_id`."""
     spark = changes.sparkSession
@@ -102,7 +105,7 @@ def fold_changes(changes: DataFrame, batch_id: int, table: str) -> None:
         F.sum(F.when(F.col("outcome") == "approved", F.col("delta")).otherwise(0)).alias("n_approved"),
         F.sum(F.when(F.col("outcome") == "rejected", F.col("delta")).otherwise(0)).alias("n_rejected"),
         F.sum(F.when(F.col("outcome") == "other", F.col("delta")).otherwise(0)).alias("n_other"))
-    previous = _version_counts(spark, table, batch_id)
+    previous = previous_version(spark, table, batch_id, DAY_COUNTS_SCHEMA)
     merged = per_day if previous is None else previous.unionByName(per_day)
     counts = merged.groupBy("day").agg(*[F.sum(c).cast("bigint").alias(c) for c in
                                          ("n_applications", "n_approved", "n_rejected", "n_other")])
@@ -121,10 +124,10 @@ def start_daily_decisions(records: DataFrame, table: str, checkpoint: str,
 
 def read_daily_decisions(spark: SparkSession, table: str) -> DataFrame:
     """The latest committed version of the per-day table."""
-    latest = _version_counts(spark, table, 2**62)
+    latest = latest_version(spark, table)
     if latest is None:
         return spark.createDataFrame([], DAY_COUNTS_SCHEMA)
-    return latest.select("day", "n_applications", "n_approved", "n_rejected", "n_other")
+    return spark.read.schema(DAY_COUNTS_SCHEMA).parquet(f"{table}/version={latest}")
 
 
 STREAMING_DAILY_DECISIONS_SQL = """

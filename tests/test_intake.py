@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from creditlab.sources import feed
@@ -70,6 +71,19 @@ def test_feed_stream_survives_restart_and_ignores_redelivery(spark, tmp_path):
     assert feed_stream.read_ingested(spark, out, "quarantine").count() == 5
 
 
+def test_feed_stream_keeps_the_first_delivery_whatever_the_pick_up_order(spark, tmp_path):
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    later = [PLAIN_FILE[0], "LP99,Male,Yes,0,Graduate,No,1,0,1,360,1,Urban,N"]  # made-up redelivery
+    _write(spark, landing, {"in/a.csv": later}, delivery=9)
+    feed_stream.start_feed_ingest(spark, landing, out, ckpt).awaitTermination()
+    assert [r.loan_ref for r in feed_stream.read_ingested(spark, out).collect()] == ["LP99"]
+    _write(spark, landing, {"in/a.csv": later}, delivery=5)
+    _write(spark, landing, {"in/a.csv": PLAIN_FILE}, delivery=2)
+    feed_stream.start_feed_ingest(spark, landing, out, ckpt).awaitTermination()
+    rows = feed_stream.read_ingested(spark, out).collect()
+    assert sorted((r.loan_ref, r.source_line) for r in rows)[0] == ("LP1", 2) and len(rows) == 2
+
+
 RECORD_SCHEMA = ("record_id long, application_id long, submitted_at timestamp, ingested_at timestamp, "
                  "status string")
 
@@ -92,6 +106,9 @@ def test_record_streams_restart_without_loss_or_double_counting(spark, tmp_path)
         (5, 12, _t(3), _t(1, 0), "N"),    # older than record 4: not current
     ]
     reader = spark.readStream.schema(RECORD_SCHEMA).parquet(f"{landing}/*")
+    with pytest.raises(ValueError, match="RocksDB"):
+        record_stream.start_record_dedupe(reader, str(tmp_path / "clean"), str(tmp_path / "c1"))
+    spark.conf.set(record_stream.STATE_STORE, record_stream.ROCKSDB)
     spark.createDataFrame(first, RECORD_SCHEMA).write.parquet(f"{landing}/b1")
 
     def run_both():

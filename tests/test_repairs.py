@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from support import assert_same_rows, duck, sf_dir
 
-from creditlab.operators import evaluate, features
+from creditlab.operators import evaluate, features, quality
 from creditlab.operators.records import merge_into_current, read_current_table
 from creditlab.plans import reports
 from creditlab.sources.feed import load_application_csv
@@ -65,3 +65,23 @@ def test_branch_metrics_add_up_to_the_models(spark):
         assert sum(r.row_share for r in own) == pytest.approx(1)
         assert sum(r.row_share * r.accuracy for r in own) == pytest.approx(whole)
         assert all(r.auc is None or 0 <= r.auc <= 1 for r in own)
+
+
+def test_input_check_writes_broken_and_accepted_rows(spark, scratch_dir):
+    rows = reports.current(spark, sf_dir("sf0.001"))
+    bad, good = quality.write_checked(rows, f"{scratch_dir}/checked")
+    broken = {r.application_id for r in quality.invalid_application_quarantine(rows).collect()}
+    assert {r.application_id for r in bad.where("size(reasons) > 0").collect()} == broken != set()
+    assert good.columns == rows.columns and bad.columns == [*rows.columns, "reasons"]
+    key = F.col("application_id")
+    kept = rows.where(~key.isin(list(broken)))
+    assert kept.exceptAll(good).count() == good.exceptAll(kept).count() == 0
+
+
+def test_reports_leave_no_cached_table(spark):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = len(cached())
+    for report in (reports.roc_curve, reports.roc_auc_binned, reports.income_box_stats, reports.income_outlier_rows,
+                   reports.feed_file_inventory, reports.model_leaderboard):
+        report(spark, sf_dir("sf0.001")).collect()
+    assert len(cached()) == before
