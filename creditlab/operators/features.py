@@ -36,6 +36,11 @@ def _vec(c: str) -> str:
     return f"{c}_vec"
 
 
+def with_slots(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add the derived income columns if the feature vector has a slot for them."""
+    return derived_columns(df) if {"combined_income", "income_loan_ratio"} & set(spec.numeric_slots) else df
+
+
 def encoding_pipeline(spec: TableSpec = LOAN_SPEC, scale: bool = True) -> Pipeline:
     """One multi-column indexer and encoder, the assembler and (optionally) the scaler."""
     cats = list(spec.categorical)
@@ -47,7 +52,7 @@ def encoding_pipeline(spec: TableSpec = LOAN_SPEC, scale: bool = True) -> Pipeli
                       stringOrderType="frequencyDesc", handleInvalid="keep"),
         # The indexer's extra "unknown" index is the dropped last category: all zeros.
         OneHotEncoder(inputCols=[_idx(c) for c in cats], outputCols=[_vec(c) for c in cats], dropLast=True),
-        VectorAssembler(inputCols=[*NUMERIC_SLOTS, *[_vec(c) for c in cats]], outputCol="raw_features",
+        VectorAssembler(inputCols=[*spec.numeric_slots, *[_vec(c) for c in cats]], outputCol="raw_features",
                         handleInvalid="keep"),
     ]
     if scale:
@@ -67,7 +72,7 @@ class FittedFeatures:
     def prepare(self, df: DataFrame) -> DataFrame:
         """Fill (when fitted with fills), then derive income and ratio."""
         filled = apply_fills(df, self.fills) if self.fills is not None else df
-        return derived_columns(filled)
+        return with_slots(filled, self.spec)
 
     def transform(self, df: DataFrame) -> DataFrame:
         return self.model.transform(self.prepare(df))
@@ -91,7 +96,7 @@ class FittedFeatures:
 
 def slot_names_of(model: PipelineModel, spec: TableSpec = LOAN_SPEC) -> list[str]:
     labels = model.stages[1].labelsArray
-    names = list(NUMERIC_SLOTS)
+    names = list(spec.numeric_slots)
     for c, values in zip(spec.categorical, labels):
         names += [f"{c}{v}" for v in values]
     return names
@@ -101,7 +106,7 @@ def fit_features(train: DataFrame, spec: TableSpec = LOAN_SPEC, impute: bool = T
                  scale: bool = True) -> FittedFeatures:
     """Fit fills (optional), indexer, encoder and scaler on training rows only."""
     fills = fit_fills(train, spec) if impute else None
-    prepared = derived_columns(apply_fills(train, fills) if fills is not None else train)
+    prepared = with_slots(apply_fills(train, fills) if fills is not None else train, spec)
     model = encoding_pipeline(spec, scale).fit(prepared)
     return FittedFeatures(fills, model, slot_names_of(model, spec), spec)
 

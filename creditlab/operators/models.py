@@ -90,7 +90,8 @@ def training_frame(encoded: DataFrame, key: str = "application_id") -> DataFrame
 
 
 def train_models(encoded_train: DataFrame, entries: list[ModelEntry], adjust=None,
-                 parallelism: int = 4, partitions: int = TRAINING_PARTITIONS) -> TrainedModels:
+                 parallelism: int = 4, partitions: int = TRAINING_PARTITIONS,
+                 key: str = "application_id") -> TrainedModels:
     """Fit every entry on the same persisted rows; a failing model is recorded, not fatal.
 
     Up to `parallelism` fits run at once from a thread pool, as Spark ML's tuning does:
@@ -100,8 +101,7 @@ def train_models(encoded_train: DataFrame, entries: list[ModelEntry], adjust=Non
     their split points in that order, so a refit gives the same model whatever the session's
     settings. Raises when no model fits or when the training rows hold a single class.
     """
-    rows = training_frame(encoded_train)
-    key = rows.columns[0]
+    rows = training_frame(encoded_train, key)
     train = rows.repartition(partitions, key).sortWithinPartitions(key).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         classes = train.agg(F.count_if(F.col("label_d") == 1.0).alias("pos"),

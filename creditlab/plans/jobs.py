@@ -12,6 +12,7 @@ folder under the session's shared checkpoint folder is used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -24,17 +25,25 @@ from creditlab.operators import evaluate as ev
 from creditlab.operators import explore, features, models, prepare
 from creditlab.operators.profile import validate_columns
 from creditlab.operators.records import current_records
-from creditlab.plans.workspace import run_dir
+from creditlab.plans.workspace import run_dir, written
 from creditlab.sources.reports import read_report, write_report, write_reports
 from creditlab.sources.tables import read_table
-from creditlab.spec import LOAN_SPEC
+from creditlab.spec import LOAN_SPEC, TableSpec
 
 # Iterations for the coefficient report, which must reach the log-loss optimum.
 COEFFICIENT_MAX_ITER = 1000
 
 
+def current_rows(table: DataFrame, spec: TableSpec = LOAN_SPEC) -> DataFrame:
+    """The newest row of every key with the columns that models and reports read, written down
+    once, as fills, indexes, scaling and reports each take a pass over them."""
+    checked = validate_columns(table, spec.required)
+    newest = current_records(checked, spec.key, spec.version_order) if spec.version_order else checked
+    return written(newest.select(*spec.required), "current-rows")
+
+
 def _current(spark: SparkSession, base_dir: str) -> DataFrame:
-    return current_records(validate_columns(read_table(spark, base_dir, "loan_applications")))
+    return current_rows(read_table(spark, base_dir, "loan_applications"))
 
 
 @dataclass
@@ -42,7 +51,7 @@ class PreparedFeatures:
     """Labelled current applications encoded with preprocessing fitted on training rows."""
 
     fitted: features.FittedFeatures
-    encoded: DataFrame  # application_id, split, label, features (persisted)
+    encoded: DataFrame  # key, split, label, features (persisted)
 
     def train(self) -> DataFrame:
         return self.encoded.where(F.col("split") == "train")
@@ -54,17 +63,17 @@ class PreparedFeatures:
         self.encoded.unpersist()
 
 
-def prepare_features(current: DataFrame) -> PreparedFeatures:
+def prepare_features(current: DataFrame, spec: TableSpec = LOAN_SPEC) -> PreparedFeatures:
     """Fit preprocessing on the training rows and encode every labelled row.
 
     The labelled rows are persisted while the fills, the indexer and the scaler each take
     a pass over them, then released once the encoded frame is materialised.
     """
-    labelled = prepare.labelled_split(current).persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = prepare.labelled_split(current, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fitted = features.fit_features(labelled.where(F.col("split") == "train"))
+        fitted = features.fit_features(labelled.where(F.col("split") == "train"), spec)
         encoded = (fitted.transform(labelled)
-                   .select(LOAN_SPEC.key, "split", "label", "features")
+                   .select(spec.key, "split", "label", "features")
                    .persist(StorageLevel.MEMORY_AND_DISK))
         encoded.count()
     finally:
@@ -74,7 +83,7 @@ def prepare_features(current: DataFrame) -> PreparedFeatures:
 
 def _save_preprocessing_and_features(prepared: PreparedFeatures, out: str) -> None:
     """Save the fitted preprocessing and write the feature table side by side."""
-    wide = prepared.encoded.select(LOAN_SPEC.key, "split", "label", vector_to_array("features").alias("features"))
+    wide = prepared.encoded.select(prepared.fitted.spec.key, "split", "label", vector_to_array("features").alias("features"))
     with ThreadPoolExecutor(max_workers=2) as pool:
         saved = pool.submit(prepared.fitted.save, f"{out}/preprocessing")
         written = pool.submit(write_report, wide, f"{out}/features")
@@ -240,41 +249,49 @@ def model_evaluation_job(spark: SparkSession, base_dir: str, out_dir: str | None
 
 @dataclass
 class ClassificationRun:
+    """A finished run: the folder of its tables, what was fitted, and the leaderboard."""
+
     out: str
     prepared: PreparedFeatures
     trained: models.TrainedModels
     board: DataFrame
 
 
-def run_classification(spark: SparkSession, base_dir: str, out: str) -> ClassificationRun:
-    """The whole job: validate, prepare, train, score the holdout, evaluate and write every
-    report table under `out`."""
-    landed = validate_columns(read_table(spark, base_dir, "loan_applications"))
-    current = current_records(landed)
-    catalog = read_table(spark, base_dir, "model_catalog")
-    prepared = prepare_features(current)
+def classify_table(table: DataFrame, catalog: DataFrame, out: str, spec: TableSpec = LOAN_SPEC,
+                   explored: Callable[[DataFrame], dict[str, DataFrame]] = lambda current: {}) -> ClassificationRun:
+    """The whole job on any table whose columns `spec` names: validate, prepare, train every model
+    of `catalog`, score the holdout, evaluate and write every report table under `out`, those of
+    `explored` (by name, from the current rows) included."""
+    spark = table.sparkSession
+    current = current_rows(table, spec)
+    prepared = prepare_features(current, spec)
     try:
         _save_preprocessing_and_features(prepared, out)
-        trained = models.train_models(prepared.train(), models.catalog_entries(catalog))
+        trained = models.train_models(prepared.train(), models.catalog_entries(catalog), key=spec.key)
         models.save_models(trained, f"{out}/models")
-        write_report(models.score_all(trained, prepared.test()), f"{out}/scored")
+        write_report(models.score_all(trained, prepared.test(), spec.key), f"{out}/scored")
         write_report(models.failures_table(spark, trained), f"{out}/failures")
     finally:
         prepared.release()
-    scored = read_report(spark, f"{out}/scored")
-    tables = evaluation_tables(scored, catalog)
-    tables.update({
-        "feature_importance": models.importance_table(spark, trained, prepared.fitted.slot_names),
-        "class_distribution": explore.class_distribution(current),
-        "income_box_stats": explore.income_box_stats(current),
-        "approval_rate_by_credit_history": explore.approval_rate_by_credit_history(current),
-    })
-    write_reports(tables, out)
+    tables = evaluation_tables(read_report(spark, f"{out}/scored"), catalog)
+    tables |= {"feature_importance": models.importance_table(spark, trained, prepared.fitted.slot_names),
+               "class_distribution": explore.class_distribution(current, spec.target)}
+    write_reports(tables | explored(current), out)
     board = read_report(spark, f"{out}/leaderboard")
     write_reports({"model_comparison": ev.model_comparison(board), "best_model": ev.best_model(board)}, out)
     return ClassificationRun(out, prepared, trained, board)
 
 
+def run_classification(spark: SparkSession, base_dir: str, out: str) -> ClassificationRun:
+    """The whole job on the landed loan applications, with their exploratory reports."""
+    def explored(current: DataFrame) -> dict[str, DataFrame]:
+        return {"income_box_stats": explore.income_box_stats(current),
+                "approval_rate_by_credit_history": explore.approval_rate_by_credit_history(current)}
+
+    return classify_table(read_table(spark, base_dir, "loan_applications"), read_table(spark, base_dir, "model_catalog"),
+                          out, explored=explored)
+
+
 def loan_classification_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     run = run_classification(spark, base_dir, out_dir or run_dir(spark, "loan_classification"))
     return run.board.select("model", *ev.METRICS, "auc", "is_best")
@@ -293,10 +310,15 @@ def score_undecided(spark: SparkSession, base_dir: str, run_out: str, board: Dat
     return models.score_with(model, entry, fitted.transform(undecided), with_label=False)
 
 
-def batch_scoring_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the whole job, then score undecided current applications with its best model;
-    write and return one prediction per application."""
+def batch_scoring_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                      finished_run: str | None = None) -> DataFrame:
+    """Score undecided current applications with the best model of `finished_run`, the folder of an
+    earlier `loan_classification_report` (without one, that job runs first); write and return one
+    prediction per application."""
     out = out_dir or run_dir(spark, "batch_scoring")
-    run = run_classification(spark, base_dir, f"{out}/run")
-    write_report(score_undecided(spark, base_dir, run.out, run.board), f"{out}/predictions")
+    if finished_run is None:
+        finished_run = f"{out}/run"
+        run_classification(spark, base_dir, finished_run)
+    board = read_report(spark, f"{finished_run}/leaderboard")
+    write_report(score_undecided(spark, base_dir, finished_run, board), f"{out}/predictions")
     return read_report(spark, f"{out}/predictions")

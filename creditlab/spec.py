@@ -18,10 +18,17 @@ class TableSpec:
     mode_filled: tuple[str, ...]
     dropped: tuple[str, ...]
     required: tuple[str, ...]
+    # Newest record of a key last; without one, a table holds one row per key.
     version_order: tuple[str, ...] = ()
+    # Numeric slots of the feature vector, if they are not just the numeric columns.
+    slots: tuple[str, ...] = ()
     split_seed: int = 42
     train_share: float = 0.8
 
+    @property
+    def numeric_slots(self) -> tuple[str, ...]:
+        return self.slots or self.numeric
+
 
 # Canonical spellings of the loan categoricals and of the decision.
 CANONICAL_VALUES = {
@@ -34,6 +41,9 @@ CANONICAL_VALUES = {
     "status": ("Y", "N"),
 }
 
+# The five numeric slots of the feature vector, in order; the one-hot blocks follow.
+NUMERIC_SLOTS = ("loan_amount", "loan_term", "credit_history", "combined_income", "income_loan_ratio")
+
 LOAN_SPEC = TableSpec(
     key="application_id",
     target="status",
@@ -51,7 +61,5 @@ LOAN_SPEC = TableSpec(
         "property_area", "status",
     ),
     version_order=("ingested_at", "record_id"),
+    slots=NUMERIC_SLOTS,
 )
-
-# The five numeric slots of the feature vector, in order; the one-hot blocks follow.
-NUMERIC_SLOTS = ("loan_amount", "loan_term", "credit_history", "combined_income", "income_loan_ratio")
