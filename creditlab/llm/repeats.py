@@ -177,8 +177,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
                        "distinct-segments")
     wanted = distinct.groupBy("at.id").agg(F.collect_list(F.struct("segment", "copies", "at.start", "at.size", "at.lead", "at.anchor")).alias("wanted"))
     texts = docs.join(wanted, "id").select("text", "wanted").mapInPandas(text_of, "anchor long, segment binary, copies long, lead int, data binary")
-    crowded = (distinct.groupBy("at.anchor").count().where(F.col("count") > cell)
-               .select("anchor", F.ceil(F.col("count") / cell).cast("int").alias("parts")))
+    # At most one row per `cell` segments; written, so that Spark knows its size when it joins.
+    crowded = written(distinct.groupBy("at.anchor").count().where(F.col("count") > cell)
+                      .select("anchor", F.ceil(F.col("count") / cell).cast("int").alias("parts")), "crowded-anchors")
     dealt = (texts.join(crowded, "anchor", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
              .withColumn("part", F.pmod(F.xxhash64("segment"), F.col("parts")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
