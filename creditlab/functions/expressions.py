@@ -54,8 +54,9 @@ def split_bucket(key: str | Column, seed: int = 42, buckets: int = 10_000) -> Co
     """Reproducible hash bucket of a key: md5('<seed>:<key>'), first 8 hex digits, mod buckets.
 
     It depends only on the key, so the split never changes with partitioning or row order.
+    A missing key counts as empty text.
     """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), _col(key).cast("string")))
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.coalesce(_col(key).cast("string"), F.lit(""))))
     return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % F.lit(buckets)).cast("int")
 
 

@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from creditlab.functions.expressions import class_one_score
 from creditlab.operators.ordered import bounded_broadcast, count_below, running_totals
+from creditlab.operators.quality import canonical, canonical_sql
 from creditlab.operators.records import CURRENT_APPLICATIONS_CTE
 from creditlab.plans.workspace import written
+from creditlab.spec import CANONICAL_VALUES
 
 METRICS = ("accuracy", "precision", "recall", "f1")
+# Applicant attributes whose groups a fair-lending review compares.
+REVIEWED_ATTRIBUTES = ("gender", "married")
 
 # DuckDB text of stored prediction frames reduced to the scored layout.
 SCORED_CTE = """scored AS (
@@ -279,17 +283,22 @@ def roc_auc_binned(scored_with_raw: DataFrame, bins: int = 1000) -> DataFrame:
     return agg.select("model", auc.alias("auc_approx"))
 
 
-def leaderboard(scored: DataFrame, catalog: DataFrame, digits: int = 4, ranges: int | None = None) -> DataFrame:
-    """One row per model present: accuracy, weighted precision/recall/F1 and exact AUC,
-    rounded half away from zero, with the catalog's listing order."""
+def all_metrics(scored: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Unrounded accuracy, weighted precision/recall/F1 and exact AUC, one row per value of
+    `model`, which may be a struct of a model and whatever else tells its runs apart."""
     counts = class_counts(scored)
     metrics = counts.select(
         "model", "n", (F.col("correct") / F.col("n")).alias("accuracy"),
         *[sum((F.col(f"support_{c}") / F.col("n")) * _class_metrics(c)[m] for c in (0, 1)).alias(m)
           for m in ("precision", "recall", "f1")])
-    aucs = roc_auc(scored, ranges).select("model", "auc")
+    return metrics.join(roc_auc(scored, ranges).select("model", "auc"), "model", "left")
+
+
+def leaderboard(scored: DataFrame, catalog: DataFrame, digits: int = 4, ranges: int | None = None) -> DataFrame:
+    """One row per model present: accuracy, weighted precision/recall/F1 and exact AUC,
+    rounded half away from zero, with the catalog's listing order."""
     order = bounded_broadcast(catalog.select("model", F.col("listing_order").cast("int")), 100_000)
-    joined = metrics.join(aucs, "model", "left").join(order, "model", "left")
+    joined = all_metrics(scored, ranges).join(order, "model", "left")
     return joined.select("model", "listing_order", "n",
                          *[F.round(m, digits).alias(m) for m in (*METRICS, "auc")])
 
@@ -422,7 +431,8 @@ WHERE l.prediction <> l.label
 def score_calibration(scored: DataFrame, ranges: int | None = None) -> DataFrame:
     """Per model and decile of its class-1 score: rows, approvals, approval share and score range.
     Tied scores share the decile of the lowest of them, so heavy ties can leave deciles out."""
-    rt = running_totals(score_steps(scored), ["model"], "score", ["pos", "neg"], descending=False, ranges=ranges)
+    steps = written(score_steps(scored), "score-steps")
+    rt = running_totals(steps, ["model"], "score", ["pos", "neg"], descending=False, ranges=ranges)
     n = F.col("pos") + F.col("neg")
     smaller, every = F.col("cum_pos") + F.col("cum_neg") - n, F.col("_group_pos") + F.col("_group_neg")
     return (rt.withColumn("n_rows", n).withColumn("decile", (F.floor(10 * smaller / every) + 1).cast("int"))
@@ -446,9 +456,9 @@ def holdout_metrics_by_branch(scored: DataFrame, current: DataFrame, ranges: int
     """Accuracy and exact ROC AUC of each model per branch, with the branch's share of the model's
     rows. Applications without a known branch form one group."""
     located = labelled_only(scored).join(current.select("application_id", "branch_id"), "application_id", "left")
-    steps = located.groupBy("model", "branch_id", "score").agg(
+    steps = written(located.groupBy("model", "branch_id", "score").agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"),
-        F.count_if(F.col("label") == F.col("prediction")).alias("right"))
+        F.count_if(F.col("label") == F.col("prediction")).alias("right")), "branch-score-steps")
     rt = running_totals(steps, ["model", "branch_id"], "score", ["pos", "neg"], descending=True, ranges=ranges)
     area = F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2.0)
     sums = rt.groupBy("model", "branch_id").agg(F.sum("pos").alias("p"), F.sum("neg").alias("q"), F.sum("right").alias("right"),
@@ -457,3 +467,62 @@ def holdout_metrics_by_branch(scored: DataFrame, current: DataFrame, ranges: int
     return sums.select("model", "branch_id", "n", (F.col("n") / F.sum("n").over(Window.partitionBy("model"))).alias("row_share"),
                        (F.col("right") / F.col("n")).alias("accuracy"),
                        F.when((F.col("p") > 0) & (F.col("q") > 0), F.col("area") / (F.col("p").cast("double") * F.col("q"))).alias("auc"))
+
+
+def prediction_fairness(scored: DataFrame, current: DataFrame) -> DataFrame:
+    """How each model treats the groups of every reviewed attribute: rows, predicted and observed
+    approval shares, error rates, and the predicted share relative to the best-treated group.
+
+    Spellings are canonical; applications without a recognised value form one null group, which
+    has no relative share. A ratio without a denominator is null.
+    """
+    known = current.select("application_id", *[canonical(a, CANONICAL_VALUES[a]).alias(a) for a in REVIEWED_ATTRIBUTES])
+    groups = F.inline(F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("group_value")) for a in REVIEWED_ATTRIBUTES]))
+    approved, predicted = F.col("label") == 1, F.col("prediction") == 1
+    counts = (labelled_only(scored).join(known, "application_id", "left").select("model", "label", "prediction", groups)
+              .groupBy("model", "attribute", "group_value")
+              .agg(F.count("*").alias("n"), F.count_if(predicted).alias("selected"), F.count_if(approved).alias("approved"),
+                   F.count_if(predicted & approved).alias("hits")))
+
+    def share(part: Column, whole: Column) -> Column:
+        return F.try_divide(part.cast("double"), whole.cast("double"))
+
+    n, selected, good, hits = (F.col(c) for c in ("n", "selected", "approved", "hits"))
+    rates = counts.select("model", "attribute", "group_value", "n", share(selected, n).alias("selection_rate"),
+                          share(good, n).alias("approval_rate"), share(hits, good).alias("true_positive_rate"),
+                          share(selected - hits, n - good).alias("false_positive_rate"))
+    # A handful of groups per model is left for this window.
+    named = F.when(F.col("group_value").isNotNull(), F.col("selection_rate"))
+    best = F.max(named).over(Window.partitionBy("model", "attribute"))
+    return rates.withColumn("impact_ratio", F.try_divide(named, best))
+
+
+PREDICTION_FAIRNESS_SQL = f"""
+WITH {SCORED_CTE}, {CURRENT_APPLICATIONS_CTE},
+known AS (SELECT application_id, {", ".join(canonical_sql(a) for a in REVIEWED_ATTRIBUTES)} FROM current_applications),
+cells AS (
+  {" UNION ALL ".join(f"SELECT model, '{a}' AS attribute, {a} AS group_value, label, prediction FROM labelled LEFT JOIN known USING (application_id)"
+                      for a in REVIEWED_ATTRIBUTES)}
+),
+rates AS (
+  SELECT model, attribute, group_value, count(*) AS n, avg(prediction) AS selection_rate, avg(label) AS approval_rate,
+    avg(prediction) FILTER (WHERE label = 1) AS true_positive_rate, avg(prediction) FILTER (WHERE label = 0) AS false_positive_rate
+  FROM cells GROUP BY 1, 2, 3
+)
+SELECT *, CASE WHEN group_value IS NOT NULL THEN selection_rate / nullif(
+    max(selection_rate) FILTER (WHERE group_value IS NOT NULL) OVER (PARTITION BY model, attribute), 0) END AS impact_ratio
+FROM rates
+"""
+
+
+HOLDOUT_METRICS_BY_BRANCH_SQL = f"""
+WITH {SCORED_CTE}, {CURRENT_APPLICATIONS_CTE},
+l AS (SELECT model, branch_id, label, prediction, score FROM labelled LEFT JOIN current_applications USING (application_id)),
+r AS (SELECT *, rank() OVER w + (count(*) OVER (PARTITION BY model, branch_id, score) - 1) / 2.0 AS mean_rank
+      FROM l WINDOW w AS (PARTITION BY model, branch_id ORDER BY score)),
+b AS (SELECT model, branch_id, count(*) AS n, avg(CAST(label = prediction AS INTEGER)) AS accuracy,
+        CAST(sum(label) AS DOUBLE) AS p, sum(mean_rank) FILTER (WHERE label = 1) AS ranks FROM r GROUP BY 1, 2)
+SELECT model, branch_id, n, n / sum(n) OVER (PARTITION BY model) AS row_share, accuracy,
+  CASE WHEN p > 0 AND p < n THEN (ranks - p * (p + 1) / 2) / (p * (n - p)) END AS auc
+FROM b
+"""

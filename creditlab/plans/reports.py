@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditlab.operators import evaluate as ev
-from creditlab.operators import explore, prepare, profile, quality, records
+from creditlab.operators import drift, explore, prepare, profile, quality, records
 from creditlab.plans.workspace import run_dir
 from creditlab.sources.reports import read_report, write_report
 from creditlab.sources.feed import feed_file_inventory as feed_inventory
+from creditlab.sources.feed import first_delivery_rows
 from creditlab.sources.tables import read_table
 
 
@@ -230,6 +231,16 @@ def holdout_metrics_by_branch(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.holdout_metrics_by_branch(scored(spark, base_dir), current(spark, base_dir))
 
 
+def prediction_fairness(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ev.prediction_fairness(scored(spark, base_dir), current(spark, base_dir))
+
+
+def intake_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newly delivered applications against the training rows, column by column."""
+    new = first_delivery_rows(read_table(spark, base_dir, "application_feed"))
+    return drift.drift_report(prepare.training_rows(current(spark, base_dir)), new)
+
+
 def report_write(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the stored prediction frames as a report folder and return what reads back."""
     path = out_dir or run_dir(spark, "report_write")
