@@ -31,12 +31,14 @@ TRAINING_PARTITIONS = 8
 
 @dataclass(frozen=True)
 class ModelEntry:
-    """One catalog row: the model's name, listing order, probability support and settings."""
+    """One catalog row: the model's name, listing order, probability support and settings. Variants
+    of a model have names of their own and say in `kind` which model they are."""
 
     name: str
     listing_order: int
     has_probability: bool
     params: dict = field(default_factory=dict)
+    kind: str = ""
 
 
 def catalog_entries(catalog: DataFrame) -> list[ModelEntry]:
@@ -53,26 +55,26 @@ def _p(params: dict, key: str, default):
 
 def build_estimator(entry: ModelEntry, features_col: str = "features", label_col: str = "label_d"):
     """A Spark ML estimator for a catalog entry; penalties are off as the catalog prescribes."""
-    p = entry.params
+    p, kind = entry.params, entry.kind or entry.name
     common = {"featuresCol": features_col, "labelCol": label_col}
     seed = int(_p(p, "seed", DEFAULT_SEED))
-    if entry.name == "logistic_regression":
+    if kind == "logistic_regression":
         return LogisticRegression(maxIter=int(_p(p, "max_iter", 100)), regParam=0.0, elasticNetParam=0.0,
                                   fitIntercept=True, family="binomial", **common)
-    if entry.name == "decision_tree":
+    if kind == "decision_tree":
         return DecisionTreeClassifier(maxDepth=int(_p(p, "max_depth", 5)), maxBins=int(_p(p, "max_bins", 32)),
                                       impurity="gini", seed=seed, **common)
-    if entry.name == "random_forest":
+    if kind == "random_forest":
         return RandomForestClassifier(numTrees=int(_p(p, "num_trees", 100)), maxDepth=int(_p(p, "max_depth", 5)),
                                       maxBins=int(_p(p, "max_bins", 32)), featureSubsetStrategy="auto",
                                       bootstrap=True, seed=seed, **common)
-    if entry.name == "linear_svc":
+    if kind == "linear_svc":
         return LinearSVC(maxIter=int(_p(p, "max_iter", 100)), regParam=0.0, fitIntercept=True, **common)
-    if entry.name == "gradient_boosted_trees":
+    if kind == "gradient_boosted_trees":
         return GBTClassifier(maxIter=int(_p(p, "max_iter", 20)), stepSize=float(_p(p, "step_size", 0.1)),
                              maxDepth=int(_p(p, "max_depth", 5)), maxBins=int(_p(p, "max_bins", 32)),
                              lossType="logistic", seed=seed, **common)
-    raise ValueError(f"no estimator for model {entry.name!r}")
+    raise ValueError(f"no estimator for model {kind!r}")
 
 
 @dataclass
@@ -192,6 +194,26 @@ def coefficient_table(spark: SparkSession, model, slot_names: list[str]) -> Data
     return spark.createDataFrame(rows, "slot int, feature string, coefficient double")
 
 
+def contribution_table(model, encoded: DataFrame, slot_names: list[str], means: list[float], columns: tuple[str, ...],
+                       key: str = "application_id") -> DataFrame:
+    """How far each of `columns` moves a logistic model's log-odds for every row of `encoded`, against
+    a row whose slots all have their `means`: one row per row and column, ranked by absolute
+    contribution, with the log-odds at the means (base) and the predicted probability (score)."""
+    weights = model.coefficients.toArray().tolist()
+    base = float(model.intercept) + sum(w * m for w, m in zip(weights, means))
+    slots: dict[str, list[int]] = {c: [] for c in columns}
+    for i, name in enumerate(slot_names):
+        slots[name if name in slots else name.split("=", 1)[0]].append(i)
+    moved = {c: sum((F.lit(weights[i]) * (F.get(F.col("_slots"), F.lit(i)) - F.lit(means[i])) for i in own), F.lit(0.0))
+             for c, own in slots.items()}
+    # Sorted inside the row, by falling size and then in column order: no window needed.
+    ranked = F.array_sort(F.array(*[F.struct((-F.abs(v)).alias("size"), F.lit(i).alias("place"), F.lit(c).alias("column_name"), v.alias("contribution"))
+                                    for i, (c, v) in enumerate(moved.items())]))
+    return (model.transform(encoded).select(key, F.get(vector_to_array("probability"), F.lit(1)).alias("score"), vector_to_array("features").alias("_slots"))
+            .select(key, "score", F.posexplode(ranked).alias("_rank", "_cell"))
+            .select(key, "_cell.column_name", "_cell.contribution", (F.col("_rank") + 1).alias("rank"), F.lit(base).alias("base"), "score"))
+
+
 def load_model(name: str, path: str):
     """Load a fitted model saved by a training job, by catalog model name."""
     from pyspark.ml.classification import (

@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +27,30 @@ from creditlab.operators import explore, features, models, prepare
 from creditlab.operators.profile import validate_columns
 from creditlab.operators.records import current_records
 from creditlab.plans.workspace import run_dir, written
+from creditlab.sources.feed import FIELD_COLUMNS
 from creditlab.sources.reports import read_report, write_report, write_reports
 from creditlab.sources.tables import read_table
 from creditlab.spec import LOAN_SPEC, TableSpec
 
 # Iterations for the coefficient report, which must reach the log-loss optimum.
 COEFFICIENT_MAX_ITER = 1000
+# Loan applications as headed CSV: one row per application, under the intake files' header names.
+LOAN_CSV_SPEC = replace(LOAN_SPEC, version_order=())
+LOAN_CSV_HEADERS = dict(FIELD_COLUMNS) | {"Loan_ID": LOAN_SPEC.key}
+
+
+def read_table_csv(spark: SparkSession, path: str, spec: TableSpec, headers: dict[str, str] | None = None) -> DataFrame:
+    """The columns that `spec` requires from headed CSV files, without a pass to infer types: its
+    numeric columns become doubles (null where they aren't numbers), the others stay text.
+
+    `headers` maps the files' header names to those of `spec`, where they differ. Fails naming
+    every required column that the files lack; other columns are not read.
+    """
+    header_of = {column: header for header, column in (headers or {}).items()}
+    wanted = {c: header_of.get(c, c) for c in spec.required}
+    table = validate_columns(spark.read.option("header", True).csv(path), wanted.values())
+    cells = {c: F.col("`" + h.replace("`", "``") + "`") for c, h in wanted.items()}
+    return table.select(*[(v.try_cast("double") if c in spec.numeric else v).alias(c) for c, v in cells.items()])
 
 
 def current_rows(table: DataFrame, spec: TableSpec = LOAN_SPEC) -> DataFrame:
@@ -282,14 +301,27 @@ def classify_table(table: DataFrame, catalog: DataFrame, out: str, spec: TableSp
     return ClassificationRun(out, prepared, trained, board)
 
 
+def loan_reports(current: DataFrame) -> dict[str, DataFrame]:
+    """The exploratory reports of a table with the loan columns."""
+    return {"income_box_stats": explore.income_box_stats(current),
+            "approval_rate_by_credit_history": explore.approval_rate_by_credit_history(current)}
+
+
 def run_classification(spark: SparkSession, base_dir: str, out: str) -> ClassificationRun:
     """The whole job on the landed loan applications, with their exploratory reports."""
-    def explored(current: DataFrame) -> dict[str, DataFrame]:
-        return {"income_box_stats": explore.income_box_stats(current),
-                "approval_rate_by_credit_history": explore.approval_rate_by_credit_history(current)}
-
     return classify_table(read_table(spark, base_dir, "loan_applications"), read_table(spark, base_dir, "model_catalog"),
-                          out, explored=explored)
+                          out, explored=loan_reports)
+
+
+def classify_csv(spark: SparkSession, path: str, catalog: DataFrame, out: str, spec: TableSpec = LOAN_CSV_SPEC,
+                 headers: dict[str, str] | None = LOAN_CSV_HEADERS,
+                 explored: Callable[[DataFrame], dict[str, DataFrame]] = loan_reports) -> DataFrame:
+    """The whole job on headed CSV files: the leaderboard with the number of training and holdout
+    rows. `spec` says what each column is for and `headers` which header names it (see
+    `read_table_csv`); for other tables than loan applications, pass all three."""
+    run = classify_table(read_table_csv(spark, path, spec, headers), catalog, out, spec, explored)
+    trained_on = read_report(spark, f"{out}/features").where("split = 'train'").count()
+    return run.board.select("model", F.lit(trained_on).cast("long").alias("n_train"), F.col("n").alias("n_holdout"), *ev.METRICS, "auc", "is_best")
 
 
 def loan_classification_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -297,17 +329,34 @@ def loan_classification_report(spark: SparkSession, base_dir: str, out_dir: str
     return run.board.select("model", *ev.METRICS, "auc", "is_best")
 
 
-def score_undecided(spark: SparkSession, base_dir: str, run_out: str, board: DataFrame) -> DataFrame:
-    """Score undecided current applications with the best model of a finished run, using the
-    preprocessing and model that the run saved. No row is dropped: missing numbers take the
-    fitted fills and null or unseen categories give all-zero blocks."""
-    best = board.where("is_best").select("model").first()["model"]
+def undecided(table: DataFrame) -> DataFrame:
+    """Current applications without a valid decision."""
+    return current_records(table).where(~F.coalesce(F.col("status").isin("Y", "N"), F.lit(False)))
+
+
+def best_scorer(spark: SparkSession, catalog: DataFrame, run_out: str) -> Callable[[DataFrame, str], DataFrame]:
+    """Loads the best model of a finished run with its preprocessing, and returns a function that
+    scores rows by key column. No row is dropped: missing numbers take the fitted fills and null or
+    unseen categories give all-zero blocks."""
+    best = read_report(spark, f"{run_out}/leaderboard").where("is_best").select("model").first()["model"]
     fitted = features.FittedFeatures.load(spark, f"{run_out}/preprocessing")
     model = models.load_model(best, f"{run_out}/models/{best}")
-    entry = _entries(spark, base_dir, [best])[0]
-    current = current_records(read_table(spark, base_dir, "loan_applications"))
-    undecided = current.where(~F.coalesce(F.col("status").isin("Y", "N"), F.lit(False)))
-    return models.score_with(model, entry, fitted.transform(undecided), with_label=False)
+    entry = next(e for e in models.catalog_entries(catalog) if e.name == best)
+    return lambda rows, key: models.score_with(model, entry, fitted.transform(rows), key, with_label=False)
+
+
+def intake_scorer(spark: SparkSession, catalog: DataFrame, run_out: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that scores typed intake rows with the best model of a finished run, one prediction
+    per file and line."""
+    score = best_scorer(spark, catalog, run_out)
+    line = F.struct("loan_ref", "source_file", "source_line")
+    return lambda rows: score(rows.withColumn("_line", line), "_line").select("_line.*", "model", "score", "prediction")
+
+
+def score_undecided(spark: SparkSession, base_dir: str, run_out: str) -> DataFrame:
+    """Undecided current applications scored with the best model of a finished run."""
+    score = best_scorer(spark, read_table(spark, base_dir, "model_catalog"), run_out)
+    return score(undecided(read_table(spark, base_dir, "loan_applications")), LOAN_SPEC.key)
 
 
 def batch_scoring_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -319,6 +368,30 @@ def batch_scoring_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     if finished_run is None:
         finished_run = f"{out}/run"
         run_classification(spark, base_dir, finished_run)
-    board = read_report(spark, f"{finished_run}/leaderboard")
-    write_report(score_undecided(spark, base_dir, finished_run, board), f"{out}/predictions")
+    write_report(score_undecided(spark, base_dir, finished_run), f"{out}/predictions")
     return read_report(spark, f"{out}/predictions")
+
+
+def prediction_explanation_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                               finished_run: str | None = None) -> DataFrame:
+    """Explain the predicted approval of every undecided application: how far each applicant
+    attribute moves the logistic model's log-odds against the average training row. Takes model and
+    preprocessing from `finished_run`, or fits them; writes and returns the explanations."""
+    out = out_dir or run_dir(spark, "prediction_explanation")
+    name = "logistic_regression"
+    if finished_run is None:
+        finished_run = f"{out}/run"
+        prepared = prepare_features(_current(spark, base_dir))
+        try:
+            _save_preprocessing_and_features(prepared, finished_run)
+            models.save_models(models.train_models(prepared.train(), _entries(spark, base_dir, [name])), f"{finished_run}/models")
+        finally:
+            prepared.release()
+    fitted = features.FittedFeatures.load(spark, f"{finished_run}/preprocessing")
+    model = models.load_model(name, f"{finished_run}/models/{name}")
+    train = read_report(spark, f"{finished_run}/features").where("split = 'train'")
+    means = train.select(Summarizer.mean(array_to_vector("features")).alias("means")).first()["means"].toArray().tolist()
+    encoded = fitted.transform(undecided(read_table(spark, base_dir, "loan_applications")))
+    write_report(models.contribution_table(model, encoded, fitted.slot_names, means, (*LOAN_SPEC.numeric_slots, *LOAN_SPEC.categorical)),
+                 f"{out}/explanations")
+    return read_report(spark, f"{out}/explanations")

@@ -58,7 +58,7 @@ def test_importances_are_normalised_and_ranked(spark, run):
 
 def test_batch_scoring_covers_each_undecided_application_once(spark, run):
     base = sf_dir("sf0.01")
-    scored = jobs.score_undecided(spark, base, run.out, run.board)
+    scored = jobs.score_undecided(spark, base, run.out)
     cur = reports.current(spark, base)
     undecided = cur.where(~F.coalesce(F.col("status").isin("Y", "N"), F.lit(False))).select("application_id")
     assert scored.count() == undecided.count() == scored.select("application_id").distinct().count()
