@@ -11,8 +11,8 @@ same document or another.
    anchors, form collections. From the last column to the first, each round inserts one symbol
    per segment: it updates the suffix order, whose preceding symbols are that column of the
    collection's Burrows-Wheeler transform, and the common prefix of neighbours. Suffixes of
-   different columns never meet, so each round orders its own column only. Columns lie in a
-   sequential file outside memory. The segments of a crowded anchor are dealt to parts, and every
+   different columns never meet, so each round orders its own column only. Columns lie in
+   sequential files in the shared folder. The segments of a crowded anchor are dealt to parts, and every
    two parts meet in a collection, so that no task holds them all.
 3. Suffixes that share at least `length` bytes with a neighbour, or whose segment occurs more
    than once, mark their bytes in every document that holds the segment.
@@ -20,8 +20,7 @@ same document or another.
 
 from __future__ import annotations
 
-import hashlib
-import tempfile
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,12 +29,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlab.llm.syncmers import BASE, INVERSE, powers, scrambled
-from creditlab.plans.workspace import written
+from creditlab.llm.warc import as_uri
+from creditlab.plans.workspace import run_dir, written
 
 LENGTH = 400
 ANCHOR = 48
 # Anchors with more distinct segments than this are compared in cells of at most about twice as many.
 CELL = 50_000
+# Columns read from a file at once.
+COLUMNS_PER_READ = 64
 # Fills segments to equal width; no byte of UTF-8 text has this value.
 NONE = 0xFF
 SEGMENTS = "id long, start long, size int, lead int, anchor long, segment binary"
@@ -85,11 +87,17 @@ def suffix_rounds(columns: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, n
 
 
 class Collection:
-    """Segments lined up at their anchors, stored column by column in a sequential file."""
+    """Segments lined up at their anchors, stored column by column in a file of its own in `folder`
+    (a URI), which is deleted once the columns have been read."""
+
+    def __init__(self, length: int, anchor: int, folder: str):
+        from pyarrow import fs
 
-    def __init__(self, length: int, anchor: int):
         self.length, self.before, self.width = length, length - anchor, 2 * length - anchor
-        self.file, self.blocks = tempfile.TemporaryFile(), []
+        self.store, path = fs.FileSystem.from_uri(folder)
+        self.store.create_dir(path, recursive=True)
+        self.path, self.blocks = f"{path}/{uuid.uuid4().hex}", []
+        self.file = self.store.open_output_stream(self.path, compression=None)
         self.leads, self.sizes, self.copies = (np.empty(0, "i8") for _ in range(3))
 
     def add(self, parts: list[bytes], leads: np.ndarray, copies: np.ndarray) -> None:
@@ -103,14 +111,16 @@ class Collection:
 
     def columns(self) -> Iterator[np.ndarray]:
         """The columns, last one first."""
-        self.file.flush()
-        for j in reversed(range(self.width)):
-            column, at = [], 0
-            for rows in self.blocks:
-                self.file.seek(at + j * rows)
-                column.append(np.frombuffer(self.file.read(rows), "u1"))
-                at += rows * self.width
-            yield np.concatenate(column)
+        self.file.close()
+        with self.store.open_input_file(self.path) as file:
+            for end in range(self.width, 0, -COLUMNS_PER_READ):
+                start, read, at = max(0, end - COLUMNS_PER_READ), [], 0
+                for rows in self.blocks:
+                    file.seek(at + start * rows)
+                    read.append(np.frombuffer(file.read((end - start) * rows), "u1").reshape(end - start, rows))
+                    at += rows * self.width
+                yield from np.concatenate(read, axis=1)[::-1]
+        self.store.delete_file(self.path)
 
     def repeated_runs(self) -> tuple[list[list[int]], list[list[int]]]:
         """For each segment, the starts and the ends of its bytes that a repeated string covers."""
@@ -118,7 +128,7 @@ class Collection:
         first, last = self.before - self.leads, self.before - self.leads + self.sizes - self.length
         starts: list[list[int]] = [[] for _ in range(n)]
         ends: list[list[int]] = [[] for _ in range(n)]
-        for j, (order, common, _) in zip(reversed(range(self.width)), suffix_rounds(self.columns())):
+        for j, (order, common, _) in zip(range(self.width - 1, -1, -1), suffix_rounds(self.columns()), strict=True):
             if j > self.before:  # no string starts behind its anchor
                 continue
             long = common >= self.length
@@ -131,7 +141,6 @@ class Collection:
                 else:
                     starts[i].append(at)
                     ends[i].append(at + self.length)
-        self.file.close()
         return starts, ends
 
 
@@ -157,17 +166,19 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
             yield pd.DataFrame(rows, columns=["anchor", "segment", "copies", "lead", "data"])
 
     def match(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        collection, names = Collection(length, anchor), {}
+        collection, names = None, {}
         for batch in batches:
             # Cells of a crowded anchor may share a task, and with it their segments.
             batch = batch[[s not in names for s in batch["segment"]]].drop_duplicates("segment")
             if len(batch):
+                collection = collection or Collection(length, anchor, folder)
                 collection.add(batch["data"].tolist(), batch["lead"].to_numpy("i8"), batch["copies"].to_numpy("i8"))
                 names |= dict.fromkeys(batch["segment"])
         if names:
             rows = pd.DataFrame({"segment": list(names)}).assign(**dict(zip(("starts", "ends"), collection.repeated_runs())))
             yield rows[rows["starts"].map(len) > 0]
 
+    folder = as_uri(run_dir(docs.sparkSession, "segment-columns"))
     found = written(docs.select("id", "text").mapInPandas(cut, SEGMENTS), "segments")
     # Written first, so that the join can split an anchor that much of the corpus shares.
     again = written(found.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors-seen-again")
@@ -188,7 +199,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
     run = F.explode(F.arrays_zip("starts", "ends")).alias("run")
     return (maybe.join(runs, "segment").select("id", "start", run)
             .select("id", (F.col("start") + F.col("run.starts")).alias("from"), (F.col("start") + F.col("run.ends")).alias("to"))
-            .groupBy("id").agg(F.collect_list(F.struct("from", "to")).alias("spans")))
+            .groupBy("id").agg(F.collect_set(F.struct("from", "to")).alias("spans")))
 
 
 def without(data: bytes, spans: Iterable[tuple[int, int]]) -> tuple[bytes, int]:

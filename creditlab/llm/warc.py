@@ -34,6 +34,11 @@ RECORDS = "id long, url string, record_type string, refers_to long, payload_byte
 STAMP = "2024-01-01T00:00:00Z"
 
 
+def as_uri(folder: str) -> str:
+    """A folder as `pyarrow.fs` wants it; a bare path is a mounted one."""
+    return folder if ":" in folder.split("/")[0] else f"file://{folder}"
+
+
 def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -160,8 +165,7 @@ def read_records(selected: DataFrame, folder: str, keep_payload: bool = True, ga
 
 def archived_pages(pages: DataFrame) -> DataFrame:
     """Archive `pages` in a new shared folder and describe every record as read back."""
-    folder = run_dir(pages.sparkSession, "archives")
-    folder = folder if ":" in folder.split("/")[0] else f"file://{folder}"
+    folder = as_uri(run_dir(pages.sparkSession, "archives"))
     index = write_archives(pages, folder)
     return read_records(index, folder, keep_payload=False).select(
         F.col("id").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to")
