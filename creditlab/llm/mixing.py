@@ -23,6 +23,8 @@ from creditlab.plans.workspace import written
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
+# Words that the last step of fitting a budget should be about, whatever the size of the corpus.
+TABLE = 1 << 15
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -61,10 +63,10 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     whole = int((lengths * counts).sum())
     taken = np.array([int(c) * budget // whole for c in counts], "int64") if whole else counts * 0
     rest = budget - int((lengths * taken).sum())
-    # One more document of the longest lengths, until the rest fits a table of a few lengths.
-    table = 4 * int(lengths.max(initial=1))
+    # More documents of ever shorter lengths, until the rest fits a small table. A few times the
+    # length at hand is left over, so that shorter documents can still make up the exact sum.
     for i in np.argsort(-lengths, kind="stable"):
-        more = min(int(counts[i] - taken[i]), max(0, rest - table) // int(lengths[i]))
+        more = min(int(counts[i] - taken[i]), max(0, rest - max(TABLE, 4 * int(lengths[i]))) // int(lengths[i]))
         taken[i] += more
         rest -= more * int(lengths[i])
     # Bounded knapsack over bit sets: bit s is set once a sum of s can be reached. Copies of a
