@@ -4,14 +4,15 @@ Pages of one host share a template. Each page's element tree, with runs of alike
 folded into one, is aligned to the host's commonest tree by simple tree matching: the largest
 set of nodes with equal labels that keeps parents and order. Over all pages of the host, an
 aligned node whose text never changes belongs to the template; one whose text varies is a slot
-for content. The article is the part of the template with the most text in such slots, leaving
-out parts whose tag, role or class says that they are not the article.
+for content. The article is the part of the template with the most text in such slots. A tag,
+role or class that names another part of a page is only a hint: it never takes away an element
+that holds the article.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -32,6 +33,11 @@ MARKS = frozenset("""ad ads advert adverts advertisement advertising banner spon
     recommended widget toolbar pagination pager skip""".split())
 BLOCKS = frozenset("""address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form h1 h2
     h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
+ARTICLE = ("article", "main")
+# Words that mark a header, which may hold the article's headline, and words that say that it does.
+HEADERS = frozenset("header masthead banner".split())
+HEADLINES = frozenset("entry post article story headline".split())
+REPLIES = frozenset("comment comments reply replies".split())
 # An open element of the first kind ends where one of the second begins.
 ENDS = {"p": BLOCKS - {"html", "body"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
         "td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"}, "option": {"option"}}
@@ -40,21 +46,51 @@ WITHIN = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"
 TEMPLATE_PAGES = 4
 
 
+OTHER, HEADER = ".!", ".^"
+
+
+def other_part(tag: str, named: dict[str, str | None], inside: bool) -> str:
+    """The mark of an element that seems to be something else than the article; empty for others.
+    `inside` tells whether an article element is open."""
+    words = {w for k in ("class", "id") for w in re.split(r"[^a-z0-9]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", named.get(k) or "").lower())}
+    hidden = "hidden" in named or named.get("aria-hidden") == "true" or "display:none" in (named.get("style") or "").replace(" ", "")
+    if hidden or (named.get("role") or "").lower() in ROLES or (tag in ASIDE and tag != "header"):
+        return OTHER
+    if tag in ("html", "body", "main"):
+        return ""
+    if tag == "article":
+        return OTHER if words & REPLIES else ""
+    # An article's own header holds its headline.
+    if tag == "header" or (words & MARKS and words & MARKS <= HEADERS):
+        return "" if inside or words & HEADLINES else HEADER
+    return OTHER if words & MARKS else ""
+
+
+def marked(label: str) -> bool:
+    return label.endswith((OTHER, HEADER))
+
+
 class Blocks(HTMLParser):
     """Splits a page into blocks of text: (path, text), the path naming the block elements around
-    it. Hidden elements and parts marked as something else than the article are left out."""
+    it. Elements that never hold text are left out. The label of an element marked as something else
+    than the article ends in OTHER, or in HEADER if it is a header. Article elements also give an
+    empty block, so that they are known where they have no text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, label, left out
+        self.open: list[tuple[str, tuple[str, ...], bool]] = []  # tag, path, left out
         self.blocks: list[tuple[tuple[str, ...], str]] = []
-        self.text: list[str] = []
+        # Text since the last block's start or end. Marked parts of a line have paths of their own.
+        self.text: dict[tuple[str, ...], list[str]] = {}
 
     def flush(self) -> None:
-        if self.text:
-            if text := " ".join("".join(self.text).split()):
-                self.blocks.append((tuple(label for tag, label, _ in self.open if tag in BLOCKS), text))
-            self.text = []
+        for path, parts in self.text.items():
+            if text := " ".join("".join(parts).split()):
+                self.blocks.append((path, text))
+        self.text = {}
+
+    def add(self, data: str) -> None:
+        self.text.setdefault(self.open[-1][1] if self.open else (), []).append(data)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -66,22 +102,22 @@ class Blocks(HTMLParser):
                 elif opened in BLOCKS and (opened in WITHIN.get(tag, BLOCKS) or opened not in ENDS):
                     break
         if tag == "br":
-            self.text.append(" ")
+            self.add(" ")
         if tag in VOID:
             return
-        inside = bool(self.open and self.open[-1][2])
-        if not attrs and tag not in ASIDE:
-            self.open.append((tag, tag, inside or tag in HIDDEN))
-            return
-        named = dict(attrs)
-        words = {w for k in ("class", "id") for w in re.split(r"[^a-z0-9]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", named.get(k) or "").lower())}
-        hidden = "hidden" in named or named.get("aria-hidden") == "true" or "display:none" in (named.get("style") or "").replace(" ", "")
-        # An article's own header holds its headline.
-        aside = tag in ASIDE and not (tag == "header" and any(t in ("article", "main") for t, _, _ in self.open))
-        marked = bool(words & MARKS) and tag not in ("html", "body", "article", "main") and not (tag == "header" and not aside)
-        out = inside or tag in HIDDEN or aside or hidden or marked or (named.get("role") or "").lower() in ROLES
-        label = ".".join([tag, *sorted((named.get("class") or "").split()[:1])])
-        self.open.append((tag, label, out))
+        path, out = self.open[-1][1:] if self.open else ((), False)
+        out = out or tag in HIDDEN
+        label = tag
+        if attrs or tag in ASIDE:
+            named = dict(attrs)
+            # Numbers in a class name mostly tell pages apart, not parts of a page.
+            first = re.sub(r"[0-9]+", "#", " ".join((named.get("class") or "").split()[:1])).replace("/", "|")
+            label = (f"{tag}.{first}" if first else tag) + other_part(tag, named, any(t in ARTICLE for t, _, _ in self.open))
+        if tag in BLOCKS or marked(label):
+            path = (*path, label)
+        self.open.append((tag, path, out))
+        if tag in ARTICLE and not out:
+            self.blocks.append((path, ""))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -97,7 +133,7 @@ class Blocks(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
-            self.text.append(data)
+            self.add(data)
 
 
 def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
@@ -127,9 +163,9 @@ def tree_of(paths: Iterable[tuple[str, ...]]) -> Tree:
 
 def matched(a: Tree, b: Tree) -> tuple[int, dict[tuple[str, ...], tuple[str, ...]]]:
     """Simple tree matching: the size of the largest match of two trees, and which path of `a`
-    goes with which path of `b`. Nodes match if their tags are equal and their parents match;
-    siblings keep their order."""
-    if a[0].split(".")[0] != b[0].split(".")[0]:
+    goes with which path of `b`. Nodes match if their tags are equal, both or neither are marked as
+    other parts, and their parents match; siblings keep their order."""
+    if a[0].split(".")[0] != b[0].split(".")[0] or marked(a[0]) != marked(b[0]):
         return 0, {}
     pairs = [[matched(x, y) for y in b[1]] for x in a[1]]
     best = [[0] * (len(b[1]) + 1) for _ in range(len(a[1]) + 1)]
@@ -184,19 +220,19 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
                                                           F.sum("chars").alias("chars")), "page-outlines")
 
     def induce(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([(group["host"].iloc[0], *template(group))], columns=["host", "shape", "article", "constant"])
+        return pd.DataFrame([(group["host"].iloc[0], *template(group))], columns=["host", "shape", "article", "kept", "constant"])
 
-    templates = written(slots.groupBy("host").applyInPandas(induce, "host string, shape string, article string, constant array<string>"), "templates")
+    templates = written(slots.groupBy("host").applyInPandas(induce, "host string, shape string, article string, kept array<string>, constant array<string>"), "templates")
 
     def text_of(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict = {}
         for batch in batches:
-            texts = [article(blocks(html), shape, root, constant, known)
-                     for html, shape, root, constant in zip(batch["html"], batch["shape"], batch["article"], batch["constant"])]
+            texts = [article(blocks(html), shape, root, kept, constant, known)
+                     for html, shape, root, kept, constant in zip(batch["html"], batch["shape"], batch["article"], batch["kept"], batch["constant"])]
             yield pd.DataFrame({"id": batch["id"], "url": batch["url"], "text": texts})
 
     kind = rows.schema["id"].dataType.simpleString()
-    return (rows.join(templates, "host", "left").select("id", "url", "html", "shape", "article", "constant")
+    return (rows.join(templates, "host", "left").select("id", "url", "html", "shape", "article", "kept", "constant")
             .mapInPandas(text_of, f"id {kind}, url string, text string")
             .select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text"))
 
@@ -205,9 +241,10 @@ def paths_of(shape: str) -> list[tuple[str, ...]]:
     return [tuple(p.split("/")) if p else () for p in shape.split("\n")]
 
 
-def template(slots: pd.DataFrame) -> tuple[str, str, list[str]]:
-    """The commonest shape of a host's pages, the path in it that holds the article, and the paths
-    whose text never changes. `slots` has a row per shape and path."""
+def template(slots: pd.DataFrame) -> tuple[str, str, list[str], list[str]]:
+    """The commonest shape of a host's pages, the path in it that holds the article, the marked
+    paths that are part of the article all the same, and the paths whose text never changes.
+    `slots` has a row per shape and path."""
     by_shape = slots.groupby("shape")["pages"].max()
     pages, shape = int(by_shape.sum()), min(by_shape.index, key=lambda s: (-by_shape[s], s))
     goal, seen = tree_of(paths_of(shape)), {}
@@ -221,16 +258,55 @@ def template(slots: pd.DataFrame) -> tuple[str, str, list[str]]:
     # Text on nearly every page that never changes, while other text does, is the template's.
     varies = any(least != most for _, least, most, _ in seen.values())
     constant = {p for p, (n, least, most, _) in seen.items() if varies and least == most and n >= max(TEMPLATE_PAGES, 0.8 * pages)}
-    return shape, "/".join(main_part({p: s[3] for p, s in seen.items() if p not in constant})), sorted("/".join(p) for p in constant)
+    chars = {p: 0 if p in constant else s[3] for p, s in seen.items()}
+    kept = kept_marks(chars, pages >= TEMPLATE_PAGES)
+    root = main_part({p: n for p, n in chars.items() if visible(p, kept)})
+    return shape, "/".join(root), sorted("/".join(p) for p in kept), sorted("/".join(p) for p in constant)
 
 
-def main_part(chars: dict[tuple[str, ...], int]) -> tuple[str, ...]:
-    """The path of the article: an element that says so, or else the deepest element that holds
-    nine tenths of the text."""
-    total: dict[tuple[str, ...], int] = {}
+def totals(chars: dict[tuple[str, ...], int]) -> dict[tuple[str, ...], int]:
+    """The characters in every element, those of the elements inside included."""
+    total: dict[tuple[str, ...], int] = {(): 0}
     for path, n in chars.items():
         for i in range(len(path) + 1):
             total[path[:i]] = total.get(path[:i], 0) + n
+    return total
+
+
+def is_article(path: tuple[str, ...]) -> bool:
+    return bool(path) and path[-1].split(".")[0] in ARTICLE and not marked(path[-1])
+
+
+def visible(path: tuple[str, ...], kept: Container[tuple[str, ...]]) -> bool:
+    """Whether no mark on the path takes it out of the article."""
+    return all(not marked(label) or path[:i] in kept for i, label in enumerate(path, 1))
+
+
+def kept_marks(chars: dict[tuple[str, ...], int], learned: bool) -> set[tuple[str, ...]]:
+    """The marked elements that can't be left out: those around the article element or, where
+    there is none, around most of the text. If `chars` was `learned` from many pages, and so
+    counts only text that varies, it also tells headers with a headline from those of the site, and
+    article elements that hold next to nothing don't count."""
+    total = totals(chars)
+    marks = [p for p in total if p and marked(p[-1])]
+    named = [p for p in total if is_article(p)]
+    kept: set[tuple[str, ...]] = set()
+    if named and not any(visible(p, ()) for p in named):
+        best = max(named, key=lambda p: (total[p], -len(p)))
+        kept |= {p for p in marks if best[:len(p)] == p}
+    held = max((total[p] for p in named if visible(p, kept)), default=0)
+    if not named or (learned and 10 * held < total[()]):
+        kept |= {p for p in marks if 2 * total[p] > total[()]}
+    if learned:
+        kept |= {p[:i] for p, n in chars.items() if n and p and p[-1].split(".")[0] == "h1"
+                 for i, label in enumerate(p, 1) if label.endswith(HEADER)}
+    return kept
+
+
+def main_part(chars: dict[tuple[str, ...], int]) -> tuple[str, ...]:
+    """The path of the article: an element that says so, or else the deepest element that holds
+    nine tenths of the text."""
+    total = totals(chars)
     for tag in ("article", "main"):
         if named := [p for p in total if p and p[-1].split(".")[0] == tag]:
             return max(named, key=lambda p: (total[p], -len(p)))
@@ -238,19 +314,24 @@ def main_part(chars: dict[tuple[str, ...], int]) -> tuple[str, ...]:
     return max(holders, key=len, default=())
 
 
-def article(found: list[tuple[tuple[str, ...], str]], shape: str | None, root: str | None, constant: Iterable[str] | None, known: dict) -> str:
+def article(found: list[tuple[tuple[str, ...], str]], shape: str | None, root: str | None, kept: Iterable[str] | None,
+            constant: Iterable[str] | None, known: dict) -> str:
     """The blocks of a page that its host's template places in the article. Where the page doesn't
     have that part, it is its own template."""
     own = "\n".join(dict.fromkeys("/".join(p) for p, _ in found))
     if (shape, own) not in known:
         known[shape, own] = matched(tree_of(paths_of(own)), tree_of(paths_of(shape)))[1] if shape is not None else {}
     pairs = known[shape, own]
+    # Marks that the template doesn't have are judged by the page alone.
+    chars: dict[tuple[str, ...], int] = {}
+    for path, text in found:
+        chars[path] = chars.get(path, 0) + len(text)
+    of_host = {tuple(p.split("/")) for p in kept} if kept is not None else set()
+    marks = {p for p in kept_marks(chars, False) if p not in pairs} | {p for p, q in pairs.items() if q in of_host}
     goal = tuple(root.split("/")) if root else ()
     start = next((p for p, q in pairs.items() if q == goal), None)
     if not start:
-        chars: dict[tuple[str, ...], int] = {}
-        for path, text in found:
-            chars[path] = chars.get(path, 0) + len(text)
-        start = main_part(chars)
+        start = main_part({p: n for p, n in chars.items() if visible(p, marks)})
     left_out = set(constant) if constant is not None else set()
-    return "\n".join(text for path, text in found if path[:len(start)] == start and "/".join(pairs.get(path, ("",))) not in left_out)
+    return "\n".join(text for path, text in found if text and path[:len(start)] == start and visible(path, marks)
+                     and "/".join(pairs.get(path, ("",))) not in left_out)

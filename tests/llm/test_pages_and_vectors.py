@@ -33,6 +33,18 @@ def test_articles_without_the_rest_of_the_page(spark):
     assert (got[100], got[101], got[102]) == ("", "Only text", "no markup < at all")
 
 
+def test_marks_never_take_the_article_away(spark):
+    body = "<article><div class='entry-header'><h1>Title {i}</h1></div><p>Text {i}</article><div class='sidebar'>Other {i}</div>"
+    plain = "<nav>Menu {i}</nav><div class='entry'><p>A long enough text {i}</div>"
+    around = [f"<form>{body}</form>", f"<div class='has-sidebar'>{body}</div>", f"<div class='with-header'><main>{body}</main></div>",
+              f"<form><div class='has-sidebar'>{plain}</div></form>", f"<app-root class='no-sidebar'>{body}</app-root>"]
+    rows = [(100 * k + i, f"http://{'many' if n > 1 else 'one'}{k}.example/{i}", f"<body>{html.format(i=i)}</body>")
+            for n in (1, 6) for k, html in enumerate(around, 10 * n) for i in range(n)]
+    for r in wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
+        i = r.page_id % 100
+        assert r.text == (f"A long enough text {i}" if r.page_id // 100 % 10 == 3 else f"Title {i}\nText {i}"), r.url
+
+
 def test_tree_matching_keeps_order():
     a, b = wrappers.tree_of([("x", "y"), ("x", "z"), ("w",)]), wrappers.tree_of([("x", "z"), ("x", "y"), ("w",)])
     assert wrappers.matched(a, a)[0] == 5 and wrappers.matched(a, b)[0] == 4
