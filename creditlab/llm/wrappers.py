@@ -4,13 +4,14 @@ Pages of one host share a template. Each page's element tree, with runs of alike
 folded into one, is aligned to the host's commonest tree by simple tree matching: the largest
 set of nodes with equal labels that keeps parents and order. Over all pages of the host, an
 aligned node whose text never changes belongs to the template; one whose text varies is a slot
-for content. The article is the part of the template with the most text in such slots. A tag,
-role or class that names another part of a page is only a hint: it never takes away an element
-that holds the article.
+for content. The article is the text of all such slots but those that a tag, role or class marks as
+another part of the page; where the template has article elements, only what stands between them
+and the headline. A mark is only a hint: it never takes away an element that holds the article.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Container, Iterable, Iterator
 from html.parser import HTMLParser
@@ -195,7 +196,7 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     with a line feed between them; empty if there is none. White space inside a block is one space.
 
     Null pages count as empty. Pages whose host is unknown or has few pages have no template to
-    learn; there the article is the part with the most text. Repeated rows stay. Other columns are
+    learn; there all text that isn't marked as another part counts as varying. Repeated rows stay. Other columns are
     ignored.
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"),
@@ -260,8 +261,7 @@ def template(slots: pd.DataFrame) -> tuple[str, str, list[str], list[str]]:
     constant = {p for p, (n, least, most, _) in seen.items() if varies and least == most and n >= max(TEMPLATE_PAGES, 0.8 * pages)}
     chars = {p: 0 if p in constant else s[3] for p, s in seen.items()}
     kept = kept_marks(chars, pages >= TEMPLATE_PAGES)
-    root = main_part({p: n for p, n in chars.items() if visible(p, kept)})
-    return shape, "/".join(root), sorted("/".join(p) for p in kept), sorted("/".join(p) for p in constant)
+    return shape, "/".join(region(chars, kept)), sorted("/".join(p) for p in kept), sorted("/".join(p) for p in constant)
 
 
 def totals(chars: dict[tuple[str, ...], int]) -> dict[tuple[str, ...], int]:
@@ -303,15 +303,18 @@ def kept_marks(chars: dict[tuple[str, ...], int], learned: bool) -> set[tuple[st
     return kept
 
 
-def main_part(chars: dict[tuple[str, ...], int]) -> tuple[str, ...]:
-    """The path of the article: an element that says so, or else the deepest element that holds
-    nine tenths of the text."""
-    total = totals(chars)
-    for tag in ("article", "main"):
-        if named := [p for p in total if p and p[-1].split(".")[0] == tag]:
-            return max(named, key=lambda p: (total[p], -len(p)))
-    holders = [p for p, n in total.items() if 10 * n >= 9 * total[()] and (not p or p[-1].split(".")[0] not in ("p", "li", "h1", "td", "tr"))]
-    return max(holders, key=len, default=())
+def region(chars: dict[tuple[str, ...], int], kept: Container[tuple[str, ...]]) -> tuple[str, ...]:
+    """The path of the smallest element that holds all article elements and headlines, or the whole
+    page where nothing says that it is an article."""
+    total = totals({p: n for p, n in chars.items() if visible(p, kept)})
+    named = [p for p in total if is_article(p)]
+    mains = [p for p in named if p[-1].split(".")[0] == "main"]
+    held = max((total[p] for p in mains), default=0)
+    # Articles outside the main element only point to other pages, unless they hold most of the text.
+    if mains and 2 * held >= sum(total[p] for p in named if not any(is_article(p[:i]) for i in range(1, len(p)))):
+        named = mains
+    headlines = [p for p in total if p and p[-1].split(".")[0] == "h1" and total[p]]
+    return tuple(os.path.commonprefix(named + headlines)) if named else ()
 
 
 def article(found: list[tuple[tuple[str, ...], str]], shape: str | None, root: str | None, kept: Iterable[str] | None,
@@ -322,16 +325,16 @@ def article(found: list[tuple[tuple[str, ...], str]], shape: str | None, root: s
     if (shape, own) not in known:
         known[shape, own] = matched(tree_of(paths_of(own)), tree_of(paths_of(shape)))[1] if shape is not None else {}
     pairs = known[shape, own]
-    # Marks that the template doesn't have are judged by the page alone.
+    left_out = set(constant) if constant is not None else set()
+    varying = [(path, "" if "/".join(pairs.get(path, ("",))) in left_out else text) for path, text in found]
+    # What the template doesn't have is judged by the page alone.
     chars: dict[tuple[str, ...], int] = {}
-    for path, text in found:
+    for path, text in varying:
         chars[path] = chars.get(path, 0) + len(text)
     of_host = {tuple(p.split("/")) for p in kept} if kept is not None else set()
     marks = {p for p in kept_marks(chars, False) if p not in pairs} | {p for p, q in pairs.items() if q in of_host}
     goal = tuple(root.split("/")) if root else ()
     start = next((p for p, q in pairs.items() if q == goal), None)
-    if not start:
-        start = main_part({p: n for p, n in chars.items() if visible(p, marks)})
-    left_out = set(constant) if constant is not None else set()
-    return "\n".join(text for path, text in found if text and path[:len(start)] == start and visible(path, marks)
-                     and "/".join(pairs.get(path, ("",))) not in left_out)
+    if start is None or any(is_article(p) and p not in pairs for p in chars):
+        start = region(chars, marks)
+    return "\n".join(text for path, text in varying if text and path[:len(start)] == start and visible(path, marks))

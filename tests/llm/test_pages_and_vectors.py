@@ -45,6 +45,19 @@ def test_marks_never_take_the_article_away(spark):
         assert r.text == (f"A long enough text {i}" if r.page_id // 100 % 10 == 3 else f"Title {i}\nText {i}"), r.url
 
 
+def test_headlines_and_leads_beside_the_container_stay(spark):
+    text = "<p>Many more words than the headline has, time and again, so that nine tenths of it are here {i}</p>" * 2
+    kinds = [f"<h1>Title {{i}}</h1><p>Lead {{i}}</p><div class='entry'>{text}</div>",
+             f"<main><h1>Title {{i}}</h1><p>Lead {{i}}</p><article>{text}</article></main><div class='more'>Other pages {{i}}</div>",
+             f"<main><article class='top'><h1>Title {{i}}</h1><p>Lead {{i}}</p></article><article class='rest'>{text}</article></main>",
+             f"<div><h1>Title {{i}}</h1><p>Lead {{i}}</p><article>{text}</article></div><div class='more'>Other pages {{i}}</div>"]
+    rows = [(i, f"http://{n}-{k}.example/{i}", f"<body><nav>Menu {i}</nav>{html.format(i=i)}<footer>End {i}</footer>")
+            for n in (1, 6) for k, html in enumerate(kinds) for i in range(n)]
+    for r in wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
+        lines = r.text.split("\n")
+        assert lines[:2] == [f"Title {r.page_id}", f"Lead {r.page_id}"] and len(lines) == 4, r
+
+
 def test_tree_matching_keeps_order():
     a, b = wrappers.tree_of([("x", "y"), ("x", "z"), ("w",)]), wrappers.tree_of([("x", "z"), ("x", "y"), ("w",)])
     assert wrappers.matched(a, a)[0] == 5 and wrappers.matched(a, b)[0] == 4
