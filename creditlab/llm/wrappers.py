@@ -3,8 +3,8 @@
 Pages of one host share a template. Each page's element tree, with runs of alike siblings
 folded into one, is aligned to the host's commonest tree by simple tree matching: the largest
 set of nodes with equal labels that keeps parents and order. Over all pages of the host, an
-aligned node whose text never changes belongs to the template; one whose text varies is a slot
-for content. The article is the text of all such slots but those that a tag, role or class marks as
+aligned node whose text never changes belongs to the template, and so does a block of text that
+recurs on most pages having its place; a node whose text varies is a slot for content. The article is the text of all such slots but those that a tag, role or class marks as
 another part of the page; where the template has article elements, only what stands between them
 and the headline. A mark is only a hint: it never takes away an element that holds the article.
 """
@@ -186,6 +186,13 @@ def matched(a: Tree, b: Tree) -> tuple[int, dict[tuple[str, ...], tuple[str, ...
     return 1 + best[-1][-1], found
 
 
+def block_key(path: str, text: str) -> int:
+    """A number for a text in its place, from 63 bits of a hash."""
+    import xxhash
+
+    return xxhash.xxh64_intdigest(f"{path}\n{text}".encode("utf-8", "surrogatepass")) >> 1
+
+
 def host(url: str) -> F.Column:
     """The URL's host name in lower case; empty for null or where there is none."""
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
@@ -203,37 +210,48 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
                         F.coalesce(html_col, F.lit("")).alias("html"), host(url_col).alias("host"))
 
     def outline(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import xxhash
-
         for batch in batches:
             out = []
             for name, html in zip(batch["host"], batch["html"]):
+                found = blocks(html)
                 texts: dict[str, list[str]] = {}
-                for path, text in blocks(html):
+                for path, text in found:
                     texts.setdefault("/".join(path), []).append(text)
                 shape = "\n".join(texts)
-                out += [(name, shape, path, xxhash.xxh64_intdigest("\n".join(t)) >> 1, sum(map(len, t))) for path, t in texts.items()]
-            yield pd.DataFrame(out, columns=["host", "shape", "path", "text", "chars"])
-
+                # Copies of a page share its longest blocks, and say nothing about the template.
+                page = block_key("", "\n".join(sorted((t for _, t in found), key=lambda t: (-len(t), t))[:3]))
+                out += [(name, shape, path, block_key("", "\n".join(t)), sum(map(len, t)), page, block_key(path, ""),
+                         list({block_key(path, text) for text in t if text})) for path, t in texts.items()]
+            yield pd.DataFrame(out, columns=["host", "shape", "path", "text", "chars", "page", "slot", "blocks"])
+
+    # Pages without a known host have no template in common.
+    outlines = written(rows.where("host <> ''").select("host", "html").mapInPandas(
+        outline, "host string, shape string, path string, text long, chars long, page long, slot long, blocks array<long>"), "page-outlines")
     # Partial sums leave a row per host, shape and path, however many pages a host has.
-    slots = written(rows.select("host", "html").mapInPandas(outline, "host string, shape string, path string, text long, chars long")
-                    .groupBy("host", "shape", "path").agg(F.count("*").alias("pages"), F.min("text").alias("least"), F.max("text").alias("most"),
-                                                          F.sum("chars").alias("chars")), "page-outlines")
+    slots = outlines.groupBy("host", "shape", "path").agg(F.count("*").alias("pages"), F.min("text").alias("least"), F.max("text").alias("most"),
+                                                          F.sum("chars").alias("chars"))
+    # On how many different pages each block stands in its slot; the slot's own key counts them all.
+    counts = written(outlines.select(F.xxhash64("host").alias("site"), "slot", "page", F.explode(F.concat(F.array("slot"), "blocks")).alias("block"))
+                     .groupBy("site", "slot", "block").agg(F.count_distinct("page").alias("pages")).where(F.col("pages") >= TEMPLATE_PAGES), "block-pages")
+    having = counts.where("block = slot").select("site", "slot", F.col("pages").alias("having"))
+    recurring = (counts.where("block <> slot").join(having, ["site", "slot"]).where("2 * pages > having")
+                 .groupBy("site").agg(F.collect_set("block").alias("recurring")))
 
     def induce(group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame([(group["host"].iloc[0], *template(group))], columns=["host", "shape", "article", "kept", "constant"])
 
-    templates = written(slots.groupBy("host").applyInPandas(induce, "host string, shape string, article string, kept array<string>, constant array<string>"), "templates")
+    templates = written(slots.groupBy("host").applyInPandas(induce, "host string, shape string, article string, kept array<string>, constant array<string>")
+                        .withColumn("site", F.xxhash64("host")).join(recurring, "site", "left").drop("site"), "templates")
 
     def text_of(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict = {}
         for batch in batches:
-            texts = [article(blocks(html), shape, root, kept, constant, known)
-                     for html, shape, root, kept, constant in zip(batch["html"], batch["shape"], batch["article"], batch["kept"], batch["constant"])]
+            texts = [article(blocks(html), *learned, known)
+                     for html, *learned in zip(*(batch[c] for c in ("html", "shape", "article", "kept", "constant", "recurring")))]
             yield pd.DataFrame({"id": batch["id"], "url": batch["url"], "text": texts})
 
     kind = rows.schema["id"].dataType.simpleString()
-    return (rows.join(templates, "host", "left").select("id", "url", "html", "shape", "article", "kept", "constant")
+    return (rows.join(templates, "host", "left").select("id", "url", "html", "shape", "article", "kept", "constant", "recurring")
             .mapInPandas(text_of, f"id {kind}, url string, text string")
             .select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text"))
 
@@ -318,7 +336,7 @@ def region(chars: dict[tuple[str, ...], int], kept: Container[tuple[str, ...]])
 
 
 def article(found: list[tuple[tuple[str, ...], str]], shape: str | None, root: str | None, kept: Iterable[str] | None,
-            constant: Iterable[str] | None, known: dict) -> str:
+            constant: Iterable[str] | None, recurring: Iterable[int] | None, known: dict) -> str:
     """The blocks of a page that its host's template places in the article. Where the page doesn't
     have that part, it is its own template."""
     own = "\n".join(dict.fromkeys("/".join(p) for p, _ in found))
@@ -326,7 +344,9 @@ def article(found: list[tuple[tuple[str, ...], str]], shape: str | None, root: s
         known[shape, own] = matched(tree_of(paths_of(own)), tree_of(paths_of(shape)))[1] if shape is not None else {}
     pairs = known[shape, own]
     left_out = set(constant) if constant is not None else set()
-    varying = [(path, "" if "/".join(pairs.get(path, ("",))) in left_out else text) for path, text in found]
+    again = set(recurring) if recurring is not None else set()
+    varying = [(path, "" if "/".join(pairs.get(path, ("",))) in left_out or again and block_key("/".join(path), text) in again else text)
+               for path, text in found]
     # What the template doesn't have is judged by the page alone.
     chars: dict[tuple[str, ...], int] = {}
     for path, text in varying:

@@ -20,7 +20,7 @@ def test_archives_return_what_was_written(spark, scratch_dir):
 
 def page(i: int) -> str:
     return (f"<html><head><title>T{i}</title><script>var p='</p>';</script></head><body><header>Site</header><nav><ul><li>menu {i}</ul></nav>"
-            f"<div class='ad'>buy {i}</div><article><h1>Title {i}</h1><p>One &amp;\n two {i}<p>Last <b>bold</b>{'<p>More' if i % 2 else ''}"
+            f"<div class='ad'>buy {i}</div><article><h1>Title {i}</h1><p>One &amp;\n two {i}<p>Last <b>bold</b> {i}{'<p>More' if i % 2 else ''}"
             f"<div>Share this</div></article><div id='comments'><p>First! {i}</p></div><form>mail</form><footer>&copy; {i}</footer>")
 
 
@@ -29,7 +29,7 @@ def test_articles_without_the_rest_of_the_page(spark):
     rows += [(100, None, None, "x"), (101, "http://single.example", "<p>Only  text</p>", "x"), (102, "http://bare.example", "no markup < at all", "x")]
     got = {r.page_id: r.text for r in wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string, host string")).collect()}
     for i in range(8):
-        assert got[i] == f"Title {i}\nOne & two {i}\nLast bold" + ("\nMore" if i % 2 else "")
+        assert got[i] == f"Title {i}\nOne & two {i}\nLast bold {i}" + ("\nMore" if i % 2 else "")
     assert (got[100], got[101], got[102]) == ("", "Only text", "no markup < at all")
 
 
@@ -58,6 +58,16 @@ def test_headlines_and_leads_beside_the_container_stay(spark):
         assert lines[:2] == [f"Title {r.page_id}", f"Lead {r.page_id}"] and len(lines) == 4, r
 
 
+def test_recurring_blocks_are_template(spark):
+    # One host with two types of page and a page that was fetched many times.
+    story = "<div class='story'><h1>Story {i}</h1><p>Text {i}</p><p>Share this story</p></div>"
+    recipe = "<div class='recipe'><h1>Recipe {i}</h1><p>Steps {i}</p></div>"
+    pages = [(i, (story if i < 6 else recipe).format(i=i)) for i in range(30)] + [(i, story.format(i=99)) for i in range(30, 50)]
+    rows = [(i, f"http://types.example/{i}", f"<body>{html}") for i, html in pages]
+    got = {r.page_id: r.text for r in wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {i}\nText {i}" if i < 6 else f"Recipe {i}\nSteps {i}" if i < 30 else "Story 99\nText 99" for i in range(50)}
+
+
 def test_tree_matching_keeps_order():
     a, b = wrappers.tree_of([("x", "y"), ("x", "z"), ("w",)]), wrappers.tree_of([("x", "z"), ("x", "y"), ("w",)])
     assert wrappers.matched(a, a)[0] == 5 and wrappers.matched(a, b)[0] == 4
