@@ -15,6 +15,12 @@ from creditlab.plans.workspace import written
 from creditlab.sources.tables import read_table
 
 
+# Repeated passages of more than 50 words go. So many words of prose take 150 bytes at the very least:
+# three a word with its space.
+PASSAGE_WORDS = 51
+PASSAGE_BYTES = 150
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier keeps."""
     return docs.where(quality.fit(docs).rated("text")["score"] >= quality.KEEP_FROM)
@@ -28,8 +34,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that occur more than once; a text may end up empty."""
-    kept = repeats.remove_repeats(docs, whole_characters=True)
+    """Documents without the passages of more than 50 words that occur more than once; a text may
+    end up empty."""
+    kept = repeats.remove_repeats(docs, length=PASSAGE_BYTES, whole_characters=True, min_words=PASSAGE_WORDS)
     return kept.withColumns({"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}).select(docs.columns)
 
 

@@ -213,28 +213,47 @@ def without(data: bytes, spans: Iterable[tuple[int, int]]) -> tuple[bytes, int]:
     return b"".join([*kept, data[done:]]), runs
 
 
-def remaining(text: str, spans: str, whole_characters: bool = False) -> Column:
+def wordy(data: bytes, spans: Iterable[tuple[int, int]], length: int, min_words: int) -> list[tuple[int, int]]:
+    """The runs of `spans` that hold at least `min_words` whole words. Spans belong to one run if
+    every string of `length` bytes between them is repeated too, not if they only touch."""
+    runs: list[list[int]] = []
+    for start, end in sorted(spans):
+        if runs and start <= runs[-1][1] - length + 1:
+            runs[-1][1] = max(runs[-1][1], end)
+        else:
+            runs.append([start, end])
+
+    def inside_word(at: int) -> bool:
+        return 0 < at < len(data) and not data[at - 1:at].isspace() and not data[at:at + 1].isspace()
+
+    return [(a, b) for a, b in runs if len(data[a:b].split()) - inside_word(a) - inside_word(b) >= min_words]
+
+
+def remaining(text: str, spans: str, whole_characters: bool = False, length: int = LENGTH, min_words: int = 0) -> Column:
     """kept and n_spans of a text column without its column of spans, as one struct. kept is
     binary and may begin or end inside a character, or text without such parts of characters."""
     @F.pandas_udf(f"kept {'string' if whole_characters else 'binary'}, n_spans long")
     def remove(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
-        rows = [without(t.encode(), [(s["from"], s["to"]) for s in f] if f is not None else []) for t, f in zip(texts, found)]
+        rows = []
+        for data, spans in zip(map(str.encode, texts), found):
+            spans = [(s["from"], s["to"]) for s in spans] if spans is not None else []
+            rows.append(without(data, wordy(data, spans, length, min_words) if min_words else spans))
         return pd.DataFrame([(k.decode(errors="ignore") if whole_characters else k, n) for k, n in rows], columns=["kept", "n_spans"])
 
     return remove(F.coalesce(text, F.lit("")), F.col(spans))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
-                   anchor: int = ANCHOR, whole_characters: bool = False, cell: int = CELL) -> DataFrame:
+                   anchor: int = ANCHOR, whole_characters: bool = False, cell: int = CELL, min_words: int = 0) -> DataFrame:
     """`docs` with two more columns: kept, what is left of the text (see `remaining`), and n_spans,
     the number of separate runs removed; they replace columns of these names.
 
     Null texts count as empty. A repeated row repeats every string of its text. Ids are integers
     that name one text each; rows with a null id are kept whole and not compared. Texts shorter
-    than `length` bytes are kept whole.
+    than `length` bytes are kept whole, and so are repeated passages of fewer than `min_words` words.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).where("id is not null")
     spans = written(repeated_spans(texts, length, anchor, cell).select(F.col("id").alias("_id"), F.col("spans").alias("_spans")), "repeated-spans")
     joined = docs.join(spans, docs[id_col].cast("long") == spans["_id"], "left")
-    return (joined.withColumn("_left", remaining(text_col, "_spans", whole_characters))
+    return (joined.withColumn("_left", remaining(text_col, "_spans", whole_characters, length, min_words))
             .withColumns({"kept": F.col("_left.kept"), "n_spans": F.col("_left.n_spans")}).drop("_id", "_spans", "_left"))

@@ -6,6 +6,7 @@ import collections
 import os
 import random
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from creditlab.llm import mixing, packing, quality, repeats, sharding, simhash, syncmers
@@ -135,6 +136,18 @@ def test_repeats_equal_brute_force(spark, cell):
         assert r.n_spans == sum(i - 1 not in gone for i in gone)
 
 
+def test_pipeline_removes_passages_of_over_50_words(spark):
+    rng = random.Random(11)
+    long, short = (" ".join(rng.choice(WORDS) for _ in range(n)) for n in (51, 48))
+    own = [" ".join(f"{rng.choice(WORDS)}{rng.randint(0, 10**6)}" for _ in range(60)) for _ in range(4)]
+    assert len(long) < 400
+    rows = [(i, f"{text} | {passage} | {text[::-1]}", "en", "x", 1) for i, (text, passage) in enumerate(zip(own, [long, long, short, short]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r.doc_id: r.text for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
+    assert all(got[i] == own[i] + own[i][::-1] for i in (0, 1))
+    assert all(got[i] == rows[i][1] for i in (2, 3))
+
+
 def test_fingerprints_follow_edits():
     rng = random.Random(8)
     text = " ".join(rng.choice(WORDS) + str(rng.randint(0, 99)) for _ in range(2_000))
