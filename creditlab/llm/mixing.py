@@ -6,7 +6,8 @@ passes over a source cover most of its target. What is left is a budget smaller
 source, which a set of whole documents must add up to: a subset-sum problem. It is solved on
 counts of documents by length, never on documents: an even share of every length is taken
 first, a bounded-knapsack table fits the small rest, and a seeded numbering then says which
-documents of each length are chosen.
+documents of each length are chosen. Where the short documents run out before the budget is met, a
+wider table weighs the long ones too, and may go over the budget if that comes nearer.
 """
 
 from __future__ import annotations
@@ -55,10 +56,45 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_rep
             .select("source", "source_size", F.coalesce(F.least("cap", F.col("rate") * F.col("weight")), "cap").alias("target")))
 
 
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+def nearest_sum(lengths: np.ndarray, counts: np.ndarray, budget: int, most: int) -> np.ndarray:
+    """How many documents of each length to take so that their sum comes as near to `budget` as
+    the table can tell, without going over `most`. The table spans several of the longest documents,
+    and what lies beyond it is filled by an even share of every length."""
+    longest = int(lengths.max())
+    span = max(TABLE, 4 * longest)
+    whole, share = int((lengths * counts).sum()), max(0, budget - span)
+    taken = np.array([int(c) * share // whole for c in counts], "int64")
+    rest = budget - int((lengths * taken).sum())
+    for i in np.argsort(-lengths, kind="stable"):
+        more = min(int(counts[i] - taken[i]), max(0, rest - span) // int(lengths[i]))
+        taken[i] += more
+        rest -= more * int(lengths[i])
+    # The step that first reached each sum; a sum's steps are found by going back from it.
+    by = np.full(min(rest + longest, most - budget + rest) + 1, -1, "int32")
+    by[0], steps = 0, [(0, 0, 0)]
+    for i in np.argsort(lengths, kind="stable"):
+        left, batch = int(counts[i] - taken[i]), 1
+        while left > 0 and by[rest] < 0:
+            batch = min(batch, left)
+            words = batch * int(lengths[i])
+            if words >= len(by):
+                break
+            by[np.flatnonzero((by[:-words] >= 0) & (by[words:] < 0)) + words] = len(steps)
+            steps.append((i, batch, words))
+            left, batch = left - batch, batch * 2
+    sums = np.flatnonzero(by >= 0)
+    total = int(sums[np.abs(sums - rest).argmin()])
+    while total:
+        i, batch, words = steps[by[total]]
+        taken[i] += batch
+        total -= words
+    return taken
+
+
+def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, most: int | None = None) -> np.ndarray:
     """How many documents of each length to take so that their lengths sum to `budget`, or to
-    the nearest reachable sum below it. Lengths are distinct and positive, and the budget is
-    at most their whole sum."""
+    the nearest reachable sum up to `most`, which is the budget itself unless given. Lengths are
+    distinct and positive, and the budget is at most their whole sum."""
     lengths, counts = lengths.astype("int64"), counts.astype("int64")
     whole = int((lengths * counts).sum())
     taken = np.array([int(c) * budget // whole for c in counts], "int64") if whole else counts * 0
@@ -86,6 +122,11 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
         if new >> total & 1:
             taken[i] += batch
             total -= batch * int(lengths[i])
+    missed = budget - int((lengths * taken).sum())
+    if missed:
+        wider = nearest_sum(lengths, counts, budget, budget if most is None else most)
+        if abs(budget - int((lengths * wider).sum())) < missed:
+            return wider
     return taken
 
 
@@ -104,16 +145,18 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     targets = written(source_targets(sizes, weights, max_repeats), "source-targets")
     passes = (targets.withColumn("passes", F.when(F.col("source_size") > 0, F.floor(F.round("target") / F.col("source_size"))).otherwise(0))
               .withColumn("budget", (F.round("target") - F.col("passes") * F.col("source_size")).cast("long"))
+              # One more pass is within the cap, except where the whole passes already reach it.
+              .withColumn("most", F.when(F.col("passes") < max_repeats, F.col("source_size")).otherwise(F.col("budget")))
               .withColumnRenamed("source", "of_source"))
     lengths = sizes.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("documents"))
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        taken = fit_budget(rows["size"].to_numpy(), rows["documents"].to_numpy(), int(rows["budget"].iloc[0]))
+        taken = fit_budget(rows["size"].to_numpy(), rows["documents"].to_numpy(), int(rows["budget"].iloc[0]), int(rows["most"].iloc[0]))
         return pd.DataFrame({"of_source": rows["source"], "of_size": rows["size"], "chosen": taken})
 
     # One row per distinct length and source: small however many documents there are.
     chosen = (lengths.join(passes, F.col("source").eqNullSafe(F.col("of_source")))
-              .select("source", "size", "documents", "budget").groupBy("source")
+              .select("source", "size", "documents", "budget", "most").groupBy("source")
               .applyInPandas(fit, "of_source string, of_size long, chosen long"))
     numbered = number_rows(sizes, ["source", "size"], ["id"], seed)
     repeats = F.col("passes") + F.when(F.col("row_index") < F.col("chosen"), 1).otherwise(0)

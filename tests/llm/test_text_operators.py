@@ -28,8 +28,7 @@ def odd_rows(rng):
 
 
 def test_mix_meets_targets_and_caps(spark):
-    # Without the one text that is longer than its source's whole target.
-    rows = [r for r in odd_rows(random.Random(1)) if len(r[1] or "") < 10_000]
+    rows = odd_rows(random.Random(1))
     got = mixing.mix(frame(spark, rows)).collect()
     assert len(got) == len(rows)
     assert all(r.taken == r.size * r.repeats and r.repeats <= 3 for r in got)
@@ -39,7 +38,14 @@ def test_mix_meets_targets_and_caps(spark):
         taken[source[r.doc_id]] += r.taken
     targets = {source[r.doc_id]: r.target for r in got}
     assert sum(targets.values()) == pytest.approx(sum(r.size for r in got))
-    assert all(abs(taken[s] - t) <= 2 for s, t in targets.items())
+    for s, target in targets.items():
+        # The nearest sum of whole passes and a set of documents; one text is most of its source.
+        sizes = [r.size for r in got if source[r.doc_id] == s]
+        passes, sums = round(target) // sum(sizes), 1
+        for size in sizes:
+            sums |= sums << size
+        best = min(abs(passes * sum(sizes) + n - target) for n in range(sum(sizes) + 1) if sums >> n & 1)
+        assert abs(taken[s] - target) <= best + 1
     again = mixing.mix(frame(spark, rows).repartition(5)).collect()
     assert sorted(map(str, got)) == sorted(map(str, again))
 
@@ -54,6 +60,14 @@ def test_fit_budget_reaches_the_best_sum():
         assert (0 <= taken).all() and (taken <= counts).all() and 0 <= budget - (lengths * taken).sum() < 40
 
 
+def test_fit_budget_takes_long_documents_that_come_nearer():
+    for lengths, counts, budget, best in (([100_000, 10], [1, 1], 90_009, 100_000), ([100_000, 10], [1, 5_000], 99_990, 99_990),
+                                          ([100_000, 10], [5, 1], 290_009, 300_000), ([100_000, 7], [1, 9], 40_000, 63)):
+        lengths, counts = np.array(lengths), np.array(counts)
+        taken = mixing.fit_budget(lengths, counts, budget, int((lengths * counts).sum()))
+        assert (taken <= counts).all() and abs((lengths * taken).sum() - budget) <= abs(best - budget) + 10 * (best == budget)
+
+
 def test_sharding_is_even_and_stable(spark):
     before, after = (sharding.fill_slots([f"s{i}" for i in range(n)], 10_007) for n in (20, 19))
     sizes = collections.Counter(before)
