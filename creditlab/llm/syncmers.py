@@ -3,8 +3,9 @@
 A k-mer (k characters in a row) is an anchor if the smallest hash among its inner
 substrings lies at its first or last position. Whether a k-mer is an anchor depends on it
 alone, so an edit only disturbs anchors that overlap it, and texts that share a passage share
-the passage's anchors in the same order. A fingerprint keeps a fixed number of a text's
-anchors, those with the smallest hashes, in text order.
+the passage's anchors in the same order. A fingerprint keeps, in text order, every anchor whose
+hash is below a fixed threshold, so that their number grows with the text and each stays whatever
+the rest of the text is. Texts with few such anchors also keep those with the next smallest hashes.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 K = 16
 INNER = 6
 KEPT = 128
+# Anchors whose first 32 bits are below this are always kept: one in 16, or about one in 90 characters.
+ALWAYS = 1 << 28
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -63,8 +66,8 @@ def anchors(text: str, k: int = K, inner: int = INNER) -> tuple[np.ndarray, np.n
 
 
 def sketch(text: str, k: int = K, inner: int = INNER, kept: int = KEPT) -> str:
-    """The fingerprint: up to `kept` anchors in text order, 8 hexadecimal digits each. A text
-    without anchors, as very short ones are, is one anchor as a whole; the empty text has none."""
+    """The fingerprint: anchors in text order, 8 hexadecimal digits each; all those below the
+    threshold, and at least `kept` if the text has so many. A text without anchors, as very short ones are, is one anchor as a whole; the empty text has none."""
     _, hashes = anchors(text, k, inner)
     if not len(hashes):
         if not text:
@@ -75,30 +78,32 @@ def sketch(text: str, k: int = K, inner: int = INNER, kept: int = KEPT) -> str:
     if len(short) > kept:
         # Enough candidates for `kept` distinct ones, unless the text repeats itself a lot.
         near = np.partition(short, min(len(short) - 1, 4 * kept))[min(len(short) - 1, 4 * kept)]
-        at = np.flatnonzero(short <= near)
+        at = np.flatnonzero(short <= max(int(near), ALWAYS - 1))
         if len(np.unique(short[at])) < kept:
             at = np.arange(len(short))
         short = short[at]
     values, first = np.unique(short, return_index=True)
-    return short[np.sort(first[:kept])].astype(">u4").tobytes().hex()
+    return short[np.sort(first[:max(kept, int(np.searchsorted(values, ALWAYS)))])].astype(">u4").tobytes().hex()
 
 
 def resemblance(a: str | None, b: str | None, kept: int = KEPT) -> float | None:
     """How alike two fingerprints are, from 0 to 1: the share of the texts' joint anchors that
-    both hold in the same order, estimated on the `kept` smallest of both together."""
+    both hold in the same order, estimated on the hashes up to which both fingerprints are complete."""
     if a is None or b is None:
         return None
     if a == b:
         return 1.0
     ours, theirs = ([s[i:i + 8] for i in range(0, len(s), 8)] for s in (a, b))
-    joint = set(sorted({*ours, *theirs})[:kept])
+    # A fingerprint of fewer than `kept` anchors has all of its text's.
+    full = min((max(*s, f"{ALWAYS - 1:08x}") for s in (ours, theirs) if len(s) >= kept), default="g")
+    joint = {h for h in {*ours, *theirs} if h <= full}
     place = {h: i for i, h in enumerate(theirs)}
     chain: list[int] = []  # the smallest end of a rising run of each length
     for h in ours:
         if h in joint and (i := place.get(h)) is not None:
             at = bisect_left(chain, i)
             chain[at:at + 1] = [i]
-    return len(chain) / len(joint)
+    return len(chain) / len(joint) if joint else 0.0
 
 
 def fingerprint(text: Column | str, k: int = K, inner: int = INNER, kept: int = KEPT) -> Column:

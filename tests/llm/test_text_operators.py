@@ -174,6 +174,16 @@ def test_fingerprints_follow_edits():
     assert set(syncmers.anchors(text)[0] + 11) <= set(shifted)
 
 
+def test_long_texts_that_share_a_passage_are_alike():
+    rng = random.Random(9)
+    one, other, passage = ("".join(rng.choices("abcdefghij klmnop", k=n)) for n in (400_000, 400_000, 4_000))
+    alone, ours, theirs = map(syncmers.sketch, (passage, one + passage, passage + other))
+    assert 0 < syncmers.resemblance(ours, theirs) < 0.05
+    # What is kept of a long text doesn't depend on what stands around it.
+    always = [alone[i:i + 8] for i in range(0, len(alone), 8) if int(alone[i:i + 8], 16) < syncmers.ALWAYS]
+    assert len(always) > 20 and set(always) <= {ours[i:i + 8] for i in range(0, len(ours), 8)}
+
+
 def test_quality_agrees_with_held_out_labels(spark):
     docs, labels = (spark.read.parquet(f"{sf_dir()}/{t}.parquet") for t in ("documents", "labels"))
     rated = quality.classify(docs).join(labels, "doc_id").select("keep", "quality").collect()
