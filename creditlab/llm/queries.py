@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlab.llm import graph_search, mixing, packing, quality, repeats, sharding, simhash, warc, wrappers
+from creditlab.llm import graph_search, mixing, packing, quality, repeats, sharding, simhash, warc, whitening, wrappers
 from creditlab.sources.tables import read_table
 
 
@@ -55,3 +55,8 @@ def unrepeated_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's SimHash and the group of near-duplicates it belongs to."""
     return simhash.near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector along the four strongest components of all, whitened."""
+    return whitening.whiten(read_table(spark, base_dir, "embeddings"))
