@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 TREE_MODELS = ("decision_tree", "random_forest", "gradient_boosted_trees")
 DEFAULT_SEED = 42
-# Partitions that all fits share; raise it with the number of training rows.
-TRAINING_PARTITIONS = 8
+# Every fit runs many short jobs, so partitions should be few but fit a task's memory.
+ROWS_PER_PARTITION = 250_000
 
 
 @dataclass(frozen=True)
@@ -92,25 +92,24 @@ def training_frame(encoded: DataFrame, key: str = "application_id") -> DataFrame
 
 
 def train_models(encoded_train: DataFrame, entries: list[ModelEntry], adjust=None,
-                 parallelism: int = 4, partitions: int = TRAINING_PARTITIONS,
-                 key: str = "application_id") -> TrainedModels:
+                 parallelism: int = 4, key: str = "application_id",
+                 rows_per_partition: int = ROWS_PER_PARTITION) -> TrainedModels:
     """Fit every entry on the same persisted rows; a failing model is recorded, not fatal.
 
     Up to `parallelism` fits run at once from a thread pool, as Spark ML's tuning does:
     their iterative jobs are short, so running them side by side keeps the executors busy.
     `adjust`, when given, may change each estimator before fitting (e.g. more iterations).
-    Training rows are dealt to `partitions` by key and sorted by it: tree models sample rows for
-    their split points in that order, so a refit gives the same model whatever the session's
-    settings. Raises when no model fits or when the training rows hold a single class.
+    Training rows are dealt by key to partitions of about `rows_per_partition` and sorted by it: tree
+    models sample rows for their split points in that order, so a refit gives the same model whatever
+    the session's settings. Raises when no model fits or when the training rows hold a single class.
     """
     rows = training_frame(encoded_train, key)
+    classes = {r["label_d"]: r["count"] for r in rows.groupBy("label_d").count().collect()}
+    if not classes.get(0.0) or not classes.get(1.0):
+        raise ValueError("training rows hold a single class; nothing can be learned")
+    partitions = -(-sum(classes.values()) // rows_per_partition)
     train = rows.repartition(partitions, key).sortWithinPartitions(key).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        classes = train.agg(F.count_if(F.col("label_d") == 1.0).alias("pos"),
-                            F.count_if(F.col("label_d") == 0.0).alias("neg")).first()
-        if not classes["pos"] or not classes["neg"]:
-            raise ValueError("training rows hold a single class; nothing can be learned")
-
         def fit(entry: ModelEntry):
             estimator = build_estimator(entry)
             return (adjust(estimator) if adjust else estimator).fit(train)
@@ -194,6 +193,14 @@ def coefficient_table(spark: SparkSession, model, slot_names: list[str]) -> Data
     return spark.createDataFrame(rows, "slot int, feature string, coefficient double")
 
 
+def slots_by_column(slot_names: list[str], columns: tuple[str, ...]) -> dict[str, list[int]]:
+    """The slots of the feature vector that each of `columns` fills."""
+    slots: dict[str, list[int]] = {c: [] for c in columns}
+    for i, name in enumerate(slot_names):
+        slots[name if name in slots else name.split("=", 1)[0]].append(i)
+    return slots
+
+
 def contribution_table(model, encoded: DataFrame, slot_names: list[str], means: list[float], columns: tuple[str, ...],
                        key: str = "application_id") -> DataFrame:
     """How far each of `columns` moves a logistic model's log-odds for every row of `encoded`, against
@@ -201,11 +208,8 @@ def contribution_table(model, encoded: DataFrame, slot_names: list[str], means:
     contribution, with the log-odds at the means (base) and the predicted probability (score)."""
     weights = model.coefficients.toArray().tolist()
     base = float(model.intercept) + sum(w * m for w, m in zip(weights, means))
-    slots: dict[str, list[int]] = {c: [] for c in columns}
-    for i, name in enumerate(slot_names):
-        slots[name if name in slots else name.split("=", 1)[0]].append(i)
     moved = {c: sum((F.lit(weights[i]) * (F.get(F.col("_slots"), F.lit(i)) - F.lit(means[i])) for i in own), F.lit(0.0))
-             for c, own in slots.items()}
+             for c, own in slots_by_column(slot_names, columns).items()}
     # Sorted inside the row, by falling size and then in column order: no window needed.
     ranked = F.array_sort(F.array(*[F.struct((-F.abs(v)).alias("size"), F.lit(i).alias("place"), F.lit(c).alias("column_name"), v.alias("contribution"))
                                     for i, (c, v) in enumerate(moved.items())]))

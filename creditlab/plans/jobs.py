@@ -12,7 +12,7 @@ folder under the session's shared checkpoint folder is used.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlab.operators import evaluate as ev
-from creditlab.operators import explore, features, models, prepare
+from creditlab.operators import explore, features, models, prepare, shapley
 from creditlab.operators.profile import validate_columns
 from creditlab.operators.records import current_records
 from creditlab.plans.workspace import run_dir, written
@@ -34,6 +34,8 @@ from creditlab.spec import LOAN_SPEC, TableSpec
 
 # Iterations for the coefficient report, which must reach the log-loss optimum.
 COEFFICIENT_MAX_ITER = 1000
+# The applicant attributes that explanations speak of.
+EXPLAINED_COLUMNS = (*LOAN_SPEC.numeric_slots, *LOAN_SPEC.categorical)
 # Loan applications as headed CSV: one row per application, under the intake files' header names.
 LOAN_CSV_SPEC = replace(LOAN_SPEC, version_order=())
 LOAN_CSV_HEADERS = dict(FIELD_COLUMNS) | {"Loan_ID": LOAN_SPEC.key}
@@ -238,7 +240,10 @@ def logistic_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
         prepared.release()
     if "logistic_regression" not in trained.models:
         raise RuntimeError(f"logistic regression failed to fit: {trained.failures}")
-    return models.coefficient_table(spark, trained.models["logistic_regression"], prepared.fitted.slot_names)
+    model = trained.models["logistic_regression"]
+    if model.summary.totalIterations >= COEFFICIENT_MAX_ITER:
+        raise RuntimeError(f"logistic regression did not converge in {COEFFICIENT_MAX_ITER} iterations")
+    return models.coefficient_table(spark, model, prepared.fitted.slot_names)
 
 
 # Evaluation and the whole job ------------------------------------------------------------
@@ -372,6 +377,21 @@ def batch_scoring_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     return read_report(spark, f"{out}/predictions")
 
 
+def fit_run(spark: SparkSession, base_dir: str, names: Sequence[str], out: str) -> str:
+    """Fit preprocessing and the named models on the training rows, save both with the feature table
+    under `out`, laid out as in a finished run, and return it."""
+    prepared = prepare_features(_current(spark, base_dir))
+    try:
+        _save_preprocessing_and_features(prepared, out)
+        trained = models.train_models(prepared.train(), _entries(spark, base_dir, names))
+        if trained.failures:
+            raise RuntimeError(f"models failed to fit: {trained.failures}")
+        models.save_models(trained, f"{out}/models")
+    finally:
+        prepared.release()
+    return out
+
+
 def prediction_explanation_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                finished_run: str | None = None) -> DataFrame:
     """Explain the predicted approval of every undecided application: how far each applicant
@@ -379,19 +399,28 @@ def prediction_explanation_job(spark: SparkSession, base_dir: str, out_dir: str
     preprocessing from `finished_run`, or fits them; writes and returns the explanations."""
     out = out_dir or run_dir(spark, "prediction_explanation")
     name = "logistic_regression"
-    if finished_run is None:
-        finished_run = f"{out}/run"
-        prepared = prepare_features(_current(spark, base_dir))
-        try:
-            _save_preprocessing_and_features(prepared, finished_run)
-            models.save_models(models.train_models(prepared.train(), _entries(spark, base_dir, [name])), f"{finished_run}/models")
-        finally:
-            prepared.release()
+    finished_run = finished_run or fit_run(spark, base_dir, [name], f"{out}/run")
     fitted = features.FittedFeatures.load(spark, f"{finished_run}/preprocessing")
     model = models.load_model(name, f"{finished_run}/models/{name}")
     train = read_report(spark, f"{finished_run}/features").where("split = 'train'")
     means = train.select(Summarizer.mean(array_to_vector("features")).alias("means")).first()["means"].toArray().tolist()
     encoded = fitted.transform(undecided(read_table(spark, base_dir, "loan_applications")))
-    write_report(models.contribution_table(model, encoded, fitted.slot_names, means, (*LOAN_SPEC.numeric_slots, *LOAN_SPEC.categorical)),
-                 f"{out}/explanations")
+    write_report(models.contribution_table(model, encoded, fitted.slot_names, means, EXPLAINED_COLUMNS), f"{out}/explanations")
+    return read_report(spark, f"{out}/explanations")
+
+
+def shapley_explanation_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                            finished_run: str | None = None) -> DataFrame:
+    """Explain every tree model's prediction for every undecided application: the exact Shapley value
+    of each applicant attribute, against all training rows. Takes models and preprocessing from
+    `finished_run`, or fits them; writes and returns the explanations."""
+    out = out_dir or run_dir(spark, "shapley_explanation")
+    finished_run = finished_run or fit_run(spark, base_dir, models.TREE_MODELS, f"{out}/run")
+    fitted = features.FittedFeatures.load(spark, f"{finished_run}/preprocessing")
+    column_of = {slot: i for i, slots in enumerate(models.slots_by_column(fitted.slot_names, EXPLAINED_COLUMNS).values()) for slot in slots}
+    trees = {name: shapley.read_leaves(spark, name, models.load_model(name, path), path, column_of)
+             for name in models.TREE_MODELS for path in [f"{finished_run}/models/{name}"]}
+    train = read_report(spark, f"{finished_run}/features").where("split = 'train'")
+    rows = shapley.as_slots(fitted.transform(undecided(read_table(spark, base_dir, "loan_applications"))))
+    write_report(shapley.explain(rows, train, trees, EXPLAINED_COLUMNS, LOAN_SPEC.key), f"{out}/explanations")
     return read_report(spark, f"{out}/explanations")
