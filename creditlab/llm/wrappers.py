@@ -4,9 +4,11 @@ Pages of one host share a template. Each page's element tree, with runs of alike
 folded into one, is aligned to the host's commonest tree by simple tree matching: the largest
 set of nodes with equal labels that keeps parents and order. Over all pages of the host, an
 aligned node whose text never changes belongs to the template, and so does a block of text that
-recurs on most pages having its place; a node whose text varies is a slot for content. The article is the text of all such slots but those that a tag, role or class marks as
-another part of the page; where the template has article elements, only what stands between them
-and the headline. A mark is only a hint: it never takes away an element that holds the article.
+recurs on most pages having its place; a node whose text varies is a slot for content. The article
+is the text of all such slots but those that a tag, role or class marks as another part of the page.
+Where the template has article elements, it is only what stands between them and the headline;
+where it has none, slots of links and short slots beside the paragraphs are left out as well. A mark
+is only a hint: it never takes away an element that holds the article.
 """
 
 from __future__ import annotations
@@ -14,7 +16,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Container, Iterable, Iterator
-from html.parser import HTMLParser
+from dataclasses import dataclass, field
+from html import unescape
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -35,14 +38,29 @@ MARKS = frozenset("""ad ads advert adverts advertisement advertising banner spon
 BLOCKS = frozenset("""address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form h1 h2
     h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 ARTICLE = ("article", "main")
+PLAIN = ("div", "section", "td", "body")
+# What is known of a place in the outline: its text's least and greatest hash, pages, characters, and those in links.
+SLOT = ("path", "least", "most", "pages", "chars", "linked")
 # Words that mark a header, which may hold the article's headline, and words that say that it does.
 HEADERS = frozenset("header masthead banner".split())
 HEADLINES = frozenset("entry post article story headline".split())
 REPLIES = frozenset("comment comments reply replies".split())
+# Words that say nothing about what an element holds.
+NEUTRAL = frozenset("""area bar block body bottom box btn button buttons container content form group holder icons inline inner item items left
+    link links list module outer panel posts right row section slot sm md lg title top unit wrap wrapper""".split())
 # An open element of the first kind ends where one of the second begins.
 ENDS = {"p": BLOCKS - {"html", "body"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
         "td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"}, "option": {"option"}}
 WITHIN = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"}, "th": {"table"}, "p": {"td", "th", "button"}}
+# Comments, end tags, start tags and declarations; then what a start tag holds up to its end. Nothing here
+# gives back what it has read, so no page takes more than a few passes.
+MARKUP = re.compile(r"<!--|</([a-zA-Z][^\s/>]*+)|<([a-zA-Z][^\s/>]*+)|<[!?/]")
+ATTRIBUTES = re.compile(r"""((?:[^=>]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+))*+)>""")
+ANY_END = re.compile(r"([^>]*+)>")
+ATTRIBUTE = re.compile(r"""([^\s=/>]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?+""")
+# Open elements that a page's outline tells apart, and classes among the children of one.
+DEPTH = 100
+LABELS = 100
 # From how many pages on text that never changes counts as part of the template.
 TEMPLATE_PAGES = 4
 
@@ -64,40 +82,94 @@ def other_part(tag: str, named: dict[str, str | None], inside: bool) -> str:
     # An article's own header holds its headline.
     if tag == "header" or (words & MARKS and words & MARKS <= HEADERS):
         return "" if inside or words & HEADLINES else HEADER
-    return OTHER if words & MARKS else ""
+    # Inside an article, a name like share-price may speak of the text.
+    return OTHER if words & MARKS and (not inside or {w for w in words if w and not w.isdigit()} <= MARKS | NEUTRAL) else ""
 
 
 def marked(label: str) -> bool:
     return label.endswith((OTHER, HEADER))
 
 
-class Blocks(HTMLParser):
-    """Splits a page into blocks of text: (path, text), the path naming the block elements around
-    it. Elements that never hold text are left out. The label of an element marked as something else
-    than the article ends in OTHER, or in HEADER if it is a header. Article elements also give an
-    empty block, so that they are known where they have no text."""
+@dataclass
+class Open:
+    """An open element: its path, whether it is left out, in a link, in an article, and how many
+    elements too deep to be told apart are open inside, by tag."""
+
+    tag: str
+    path: tuple[str, ...]
+    out: bool
+    link: bool
+    article: bool
+    inside: dict[str, int] = field(default_factory=dict)
+
+
+class Blocks:
+    """Splits a page into blocks of text: (path, text, characters inside links), the path naming the
+    block elements around it. Elements that never hold text are left out. The label of an element
+    marked as something else than the article ends in OTHER, or in HEADER if it is a header. Article
+    elements also give an empty block, so that they are known where they have no text.
+
+    Reads any page in one pass. Below DEPTH open elements, text belongs to the deepest of them, unless
+    a hidden, marked or article element begins; they are told apart at any depth."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[str, ...], bool]] = []  # tag, path, left out
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
+        self.open: list[Open] = []
+        self.blocks: list[tuple[tuple[str, ...], str, int]] = []
         # Text since the last block's start or end. Marked parts of a line have paths of their own.
         self.text: dict[tuple[str, ...], list[str]] = {}
+        self.linked: dict[tuple[str, ...], int] = {}
+        self.labels: dict[tuple[str, ...], set[str]] = {}
+
+    def read(self, html: str) -> None:
+        at, tag_end = 0, ATTRIBUTES
+        while found := MARKUP.search(html, at):
+            self.add(unescape(html[at:found.start()]))
+            at = found.end()
+            if found[0] == "<!--":
+                at = html.find("-->", found.start() + 2) + 3
+                if at < 3:  # what is never closed goes on to the end of the page
+                    return self.flush()
+                continue
+            end = tag_end.match(html, at) if found[2] else None
+            if end is None:
+                if found[2]:
+                    tag_end = ANY_END  # a quote never ends: from here on, a tag ends at the first bracket
+                end = ANY_END.match(html, at)
+                if end is None:
+                    return self.flush()
+            at = end.end()
+            if found[1]:
+                self.close(found[1].lower())
+            elif found[2]:
+                tag = found[2].lower()
+                self.start(tag, end[1])
+                if tag in ("script", "style"):
+                    close = re.compile(f"</{tag}(?=[\\s/>])", re.I).search(html, at)
+                    if close is None:
+                        return self.flush()
+                    at = close.start()
+        self.add(unescape(html[at:]))
+        self.flush()
 
     def flush(self) -> None:
         for path, parts in self.text.items():
             if text := " ".join("".join(parts).split()):
-                self.blocks.append((path, text))
-        self.text = {}
+                self.blocks.append((path, text, self.linked.get(path, 0)))
+        self.text, self.linked = {}, {}
 
     def add(self, data: str) -> None:
-        self.text.setdefault(self.open[-1][1] if self.open else (), []).append(data)
+        if not data or self.open and self.open[-1].out:
+            return
+        path = self.open[-1].path if self.open else ()
+        self.text.setdefault(path, []).append(data)
+        if self.open and self.open[-1].link:
+            self.linked[path] = self.linked.get(path, 0) + len(data)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
             self.flush()
             for i in range(len(self.open) - 1, -1, -1):
-                opened = self.open[i][0]
+                opened = self.open[i].tag
                 if tag in ENDS.get(opened, ()):
                     del self.open[i:]
                 elif opened in BLOCKS and (opened in WITHIN.get(tag, BLOCKS) or opened not in ENDS):
@@ -106,45 +178,52 @@ class Blocks(HTMLParser):
             self.add(" ")
         if tag in VOID:
             return
-        path, out = self.open[-1][1:] if self.open else ((), False)
-        out = out or tag in HIDDEN
+        above = self.open[-1] if self.open else Open("", (), False, False, False)
         label = tag
-        if attrs or tag in ASIDE:
-            named = dict(attrs)
+        named = {m[1].lower(): unescape(m[2] or m[3] or m[4] or "") for m in ATTRIBUTE.finditer(attributes)} if attributes else {}
+        if named or tag in ASIDE:
             # Numbers in a class name mostly tell pages apart, not parts of a page.
             first = re.sub(r"[0-9]+", "#", " ".join((named.get("class") or "").split()[:1])).replace("/", "|")
-            label = (f"{tag}.{first}" if first else tag) + other_part(tag, named, any(t in ARTICLE for t, _, _ in self.open))
-        if tag in BLOCKS or marked(label):
-            path = (*path, label)
-        self.open.append((tag, path, out))
-        if tag in ARTICLE and not out:
-            self.blocks.append((path, ""))
-
-    def handle_endtag(self, tag: str) -> None:
+            seen = self.labels.setdefault(above.path, set())
+            if first and (len(seen) < LABELS or f"{tag}.{first}" in seen):
+                label = f"{tag}.{first}"
+                seen.add(label)
+            label += other_part(tag, named, above.article)
+        is_new = tag in HIDDEN and not above.out or marked(label) and not (above.path and marked(above.path[-1])) or tag in ARTICLE and not above.article
+        if len(self.open) >= DEPTH and not is_new:
+            self.open[-1].inside[tag] = self.open[-1].inside.get(tag, 0) + 1
+            return
+        path = (*above.path, label) if tag in BLOCKS or marked(label) else above.path
+        self.open.append(Open(tag, path, above.out or tag in HIDDEN, above.link or tag == "a", above.article or tag in ARTICLE))
+        if tag in ARTICLE and not self.open[-1].out:
+            self.blocks.append((path, "", 0))
+
+    def close(self, tag: str) -> None:
         if tag in BLOCKS:
             self.flush()
+        if self.open and self.open[-1].inside.get(tag):
+            self.open[-1].inside[tag] -= 1
+            return
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].tag == tag:
                 # An inline end tag doesn't close blocks, which a page may have left open inside.
-                if tag in BLOCKS or not any(t in BLOCKS for t, _, _ in self.open[i:]):
+                if tag in BLOCKS or not any(o.tag in BLOCKS for o in self.open[i:]):
                     del self.open[i:]
                 else:
                     del self.open[i]
                 return
 
-    def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
-            self.add(data)
-
 
-def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
+def linked_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     parser = Blocks()
-    parser.feed(html)
-    parser.close()
-    parser.flush()
+    parser.read(html)
     return parser.blocks
 
 
+def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
+    return [(path, text) for path, text, _ in linked_blocks(html)]
+
+
 Tree = tuple  # (label, (child, ...)), alike siblings folded into one
 
 
@@ -213,23 +292,42 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
         for batch in batches:
             out = []
             for name, html in zip(batch["host"], batch["html"]):
-                found = blocks(html)
+                found = linked_blocks(html)
                 texts: dict[str, list[str]] = {}
-                for path, text in found:
+                linked: dict[str, int] = {}
+                for path, text, in_links in found:
                     texts.setdefault("/".join(path), []).append(text)
+                    linked["/".join(path)] = linked.get("/".join(path), 0) + in_links
                 shape = "\n".join(texts)
                 # Copies of a page share its longest blocks, and say nothing about the template.
-                page = block_key("", "\n".join(sorted((t for _, t in found), key=lambda t: (-len(t), t))[:3]))
-                out += [(name, shape, path, block_key("", "\n".join(t)), sum(map(len, t)), page, block_key(path, ""),
+                page = block_key("", "\n".join(sorted((t for _, t, _ in found), key=lambda t: (-len(t), t))[:3]))
+                out += [(name, shape, path, block_key("", "\n".join(t)), sum(map(len, t)), linked[path], page, block_key(path, ""),
                          list({block_key(path, text) for text in t if text})) for path, t in texts.items()]
-            yield pd.DataFrame(out, columns=["host", "shape", "path", "text", "chars", "page", "slot", "blocks"])
+            yield pd.DataFrame(out, columns=["host", "shape", "path", "text", "chars", "linked", "page", "slot", "blocks"])
 
     # Pages without a known host have no template in common.
     outlines = written(rows.where("host <> ''").select("host", "html").mapInPandas(
-        outline, "host string, shape string, path string, text long, chars long, page long, slot long, blocks array<long>"), "page-outlines")
+        outline, "host string, shape string, path string, text long, chars long, linked long, page long, slot long, blocks array<long>"), "page-outlines")
     # Partial sums leave a row per host, shape and path, however many pages a host has.
-    slots = outlines.groupBy("host", "shape", "path").agg(F.count("*").alias("pages"), F.min("text").alias("least"), F.max("text").alias("most"),
-                                                          F.sum("chars").alias("chars"))
+    sums = [F.min("least").alias("least"), F.max("most").alias("most"), *[F.sum(c).alias(c) for c in ("pages", "chars", "linked")]]
+    slots = outlines.select("host", "shape", "path", F.col("text").alias("least"), F.col("text").alias("most"), F.lit(1).alias("pages"), "chars", "linked")
+    shapes = written(slots.groupBy("host", "shape", "path").agg(*sums).groupBy("host", "shape").agg(
+        F.max("pages").alias("pages"), F.collect_list(F.struct(*SLOT)).alias("slots")), "page-shapes")
+    commonest = shapes.groupBy("host").agg(F.min(F.struct(-F.col("pages"), "shape"))["shape"].alias("goal"), F.sum("pages").alias("of_pages"))
+
+    def align(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for name, shape, goal, of_pages, found in zip(*(batch[c] for c in ("host", "shape", "goal", "of_pages", "slots"))):
+                pairs = matched(tree_of(paths_of(shape)), tree_of(paths_of(goal)))[1]
+                out += [(name, goal, of_pages, "/".join(pairs[at]), *[slot[c] for c in SLOT[1:]])
+                        for slot in found for at in paths_of(slot["path"]) if at in pairs]
+            yield pd.DataFrame(out, columns=["host", "goal", "of_pages", *SLOT])
+
+    # Every shape is aligned with the host's commonest one, in any task; their sums have a row per path of that one.
+    aligned = shapes.join(commonest, "host").mapInPandas(
+        align, "host string, goal string, of_pages long, path string, least long, most long, pages long, chars long, linked long")
+    places = aligned.groupBy("host", "goal", "of_pages", "path").agg(*sums)
     # On how many different pages each block stands in its slot; the slot's own key counts them all.
     counts = written(outlines.select(F.xxhash64("host").alias("site"), "slot", "page", F.explode(F.concat(F.array("slot"), "blocks")).alias("block"))
                      .groupBy("site", "slot", "block").agg(F.count_distinct("page").alias("pages")).where(F.col("pages") >= TEMPLATE_PAGES), "block-pages")
@@ -240,12 +338,12 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     def induce(group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame([(group["host"].iloc[0], *template(group))], columns=["host", "shape", "article", "kept", "constant"])
 
-    templates = written(slots.groupBy("host").applyInPandas(induce, "host string, shape string, article string, kept array<string>, constant array<string>")
+    templates = written(places.groupBy("host").applyInPandas(induce, "host string, shape string, article string, kept array<string>, constant array<string>")
                         .withColumn("site", F.xxhash64("host")).join(recurring, "site", "left").drop("site"), "templates")
 
     def text_of(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict = {}
         for batch in batches:
+            known: dict = {}  # alignments of this batch's pages
             texts = [article(blocks(html), *learned, known)
                      for html, *learned in zip(*(batch[c] for c in ("html", "shape", "article", "kept", "constant", "recurring")))]
             yield pd.DataFrame({"id": batch["id"], "url": batch["url"], "text": texts})
@@ -262,26 +360,32 @@ def paths_of(shape: str) -> list[tuple[str, ...]]:
 
 def template(slots: pd.DataFrame) -> tuple[str, str, list[str], list[str]]:
     """The commonest shape of a host's pages, the path in it that holds the article, the marked
-    paths that are part of the article all the same, and the paths whose text never changes.
-    `slots` has a row per shape and path."""
-    by_shape = slots.groupby("shape")["pages"].max()
-    pages, shape = int(by_shape.sum()), min(by_shape.index, key=lambda s: (-by_shape[s], s))
-    goal, seen = tree_of(paths_of(shape)), {}
-    for name, group in slots.groupby("shape"):
-        _, pairs = matched(tree_of(paths_of(name)), goal)
-        for path, n, least, most, chars in zip(group["path"], group["pages"], group["least"], group["most"], group["chars"]):
-            at = pairs.get(paths_of(path)[0])
-            if at is not None:
-                old = seen.get(at, (0, least, most, 0))
-                seen[at] = old[0] + n, min(old[1], least), max(old[2], most), old[3] + chars
+    paths that are part of the article all the same, and the paths whose text isn't the article's.
+    `slots` has a row per path of that shape, with what all pages have there."""
+    pages, shape = int(slots["of_pages"].iloc[0]), slots["goal"].iloc[0]
+    seen = {paths_of(path)[0]: slot for path, *slot in zip(*(slots[c] for c in SLOT))}
     # Text on nearly every page that never changes, while other text does, is the template's.
-    varies = any(least != most for _, least, most, _ in seen.values())
-    constant = {p for p, (n, least, most, _) in seen.items() if varies and least == most and n >= max(TEMPLATE_PAGES, 0.8 * pages)}
-    chars = {p: 0 if p in constant else s[3] for p, s in seen.items()}
-    kept = kept_marks(chars, pages >= TEMPLATE_PAGES)
+    varies = any(least != most for least, most, *_ in seen.values())
+    constant = {p for p, (least, most, n, _, _) in seen.items() if varies and least == most and n >= max(TEMPLATE_PAGES, 0.8 * pages)}
+    chars = {p: 0 if p in constant else slot[3] for p, slot in seen.items()}
+    learned = pages >= TEMPLATE_PAGES
+    if learned and not any(is_article(p) for p in chars):
+        beside = set(beside_article(chars, {p: slot[4] for p, slot in seen.items()}))
+        constant |= beside
+        chars |= dict.fromkeys(beside, 0)
+    kept = kept_marks(chars, learned)
     return shape, "/".join(region(chars, kept)), sorted("/".join(p) for p in kept), sorted("/".join(p) for p in constant)
 
 
+def beside_article(chars: dict[tuple[str, ...], int], linked: dict[tuple[str, ...], int]) -> list[tuple[str, ...]]:
+    """Places that vary like an article's but don't read like one, for hosts that mark no article: most
+    of their text is in links, as in menus; or it stands in a plain container and is short, as adverts
+    and notices are, while paragraphs hold the host's text."""
+    menus = [p for p, n in chars.items() if 2 * linked[p] > n]
+    told = max((n for p, n in chars.items() if p and p[-1].split(".")[0] == "p" and p not in menus), default=0)
+    return menus + [p for p, n in chars.items() if p and p[-1].split(".")[0] in PLAIN and 5 * n < told and p not in menus]
+
+
 def totals(chars: dict[tuple[str, ...], int]) -> dict[tuple[str, ...], int]:
     """The characters in every element, those of the elements inside included."""
     total: dict[tuple[str, ...], int] = {(): 0}

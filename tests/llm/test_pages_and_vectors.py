@@ -68,6 +68,35 @@ def test_recurring_blocks_are_template(spark):
     assert got == {i: f"Story {i}\nText {i}" if i < 6 else f"Recipe {i}\nSteps {i}" if i < 30 else "Story 99\nText 99" for i in range(50)}
 
 
+def test_any_page_is_read_in_one_pass(spark):
+    deep = "<div>" * 5_000 + "<button>no</button>first<div class='ad'>buy</div>second" + "</div>" * 5_000
+    odd = {"deep": f"<nav>Menu</nav><article>{deep}<p>third</p></article>after", "unclosed quote": "<p class='a>one</p><p>two</p>", "comment": "one<!-- <p>two",
+           "tags": "<a " * 350_000, "quotes": '<a b=">" ' * 100_000, "blocks": "<blockquote>x" * 5_000, "lines": "<b x=1>y" * 100_000, "ends": "<i>" * 1_000 + "</b>" * 100_000,
+           "names": "".join(f"<div class='{'abcdefghij'[i % 10] * (i // 10 + 1)}'>t</div>" for i in range(2_000))}
+    rows = [(name, f"http://{name}.example", html) for name, html in odd.items()]
+    got = {r.page_id: r.text for r in wrappers.extract(spark.createDataFrame(rows, "page_id string, url string, html string")).collect()}
+    assert got["deep"] == "first\nsecond\nthird" and got["comment"] == "one" and "two" in got["unclosed quote"]
+    assert got["tags"] == "" and got["blocks"].count("x") == 5_000 and got["lines"] == "y" * 100_000 and got["names"].count("t") == 2_000
+
+
+def test_names_inside_an_article_may_speak_of_its_text(spark):
+    html = ("<article><h1>Title {i}</h1><section class='related-work'><p>Others {i}</p></section><p class='share-price'>Price {i}</p>"
+            "<div class='share-buttons'>Send {i}</div><div class='related-posts'>More {i}</div></article>")
+    rows = [(i, f"http://names.example/{i}", html.format(i=i)) for i in range(6)]
+    for r in wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
+        assert r.text == f"Title {r.page_id}\nOthers {r.page_id}\nPrice {r.page_id}"
+
+
+def test_the_template_alone_tells_the_article(spark):
+    # Neither tags nor classes name any part; menus and adverts differ from page to page.
+    html = ("<body><div><ul><li><a href='/{i}'>menu {i}</a></li><li><a href='/x'>other {i}</a></li></ul></div><div>Buy {i} now</div>"
+            "<div><h1>Title {i}</h1><p>{text}</p><ul><li>Point {i}</li></ul><p>End {i}</p></div><div>All rights reserved</div></body>")
+    rows = [(i, f"http://plain.example/{i}", html.format(i=i, text=f"Some words {i} " * 20)) for i in range(8)]
+    for r in wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
+        lines = r.text.split("\n")
+        assert lines[0] == f"Title {r.page_id}" and lines[-1] == f"End {r.page_id}" and not {"Buy", "All", "other"} & {w for line in lines for w in line.split()[:1]}, r
+
+
 def test_tree_matching_keeps_order():
     a, b = wrappers.tree_of([("x", "y"), ("x", "z"), ("w",)]), wrappers.tree_of([("x", "z"), ("x", "y"), ("w",)])
     assert wrappers.matched(a, a)[0] == 5 and wrappers.matched(a, b)[0] == 4
