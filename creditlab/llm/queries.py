@@ -45,11 +45,13 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unrepeated_texts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """What removing repeated passages leaves of every document, as sizes and a digest."""
+    """What removing repeated passages leaves of every document: sizes, a digest, and the text itself,
+    in which a replacement mark stands for a character cut in two."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     n_bytes = F.octet_length("text").cast("long")
     return repeats.remove_repeats(docs).select(
-        "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -40,28 +40,40 @@ CELL = 50_000
 COLUMNS_PER_READ = 64
 # Fills segments to equal width; no byte of UTF-8 text has this value.
 NONE = 0xFF
-SEGMENTS = "id long, start long, size int, lead int, anchor long, segment binary"
-
-
-def segments(data: bytes, length: int, anchor: int) -> Iterator[tuple[int, int, int, int]]:
-    """(start, end, anchor position, anchor hash) of every run of `length`-byte strings that
-    share an anchor; `end` is the end of the run's last string."""
-    if len(data) < length:
-        return
-    codes = np.frombuffer(data, "u1").astype("u8")
-    sums = np.concatenate([np.zeros(1, "u8"), np.cumsum((codes + np.uint64(1)) * powers(BASE, len(codes)), dtype="u8")])
-    hashes = scrambled((sums[anchor:] - sums[:-anchor]) * powers(INVERSE, len(codes) - anchor + 1))
-    # The upper half of the hash decides, then the position.
-    least = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype="u8")
-    span, width = length - anchor + 1, 1
-    while 2 * width <= span:
-        least, width = np.minimum(least[:-width], least[width:]), 2 * width
-    if span > width:
-        least = np.minimum(least[:width - span], least[span - width:])
-    at = (least & np.uint64(0xFFFFFFFF)).astype("i8")
-    starts = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-    ends = np.r_[starts[1:], len(at)] - 1 + length
-    yield from zip(starts.tolist(), ends.tolist(), at[starts].tolist(), hashes[at[starts]].view("i8").tolist())
+# Strings whose anchors are looked for at once; longer texts are read in slices.
+SLICE = 1_000_000
+SEGMENTS = "id long, start long, size int, lead int, anchor long, segment binary, step int, times long"
+
+
+def segments(data: bytes, length: int, anchor: int, slice_bytes: int = SLICE) -> Iterator[tuple[int, int, int, int, int, int]]:
+    """(start, end, anchor position, anchor hash, step, times) of the runs of `length`-byte strings
+    that share an anchor; `end` is the end of the run's last string. Where text repeats itself at
+    once, as padding does, equal segments follow each other `step` bytes apart: one row stands for
+    `times` of them."""
+    for first in range(0, len(data) - length + 1, slice_bytes):
+        part = data[first:first + slice_bytes + length - 1]
+        codes = np.frombuffer(part, "u1").astype("u8")
+        sums = np.concatenate([np.zeros(1, "u8"), np.cumsum((codes + np.uint64(1)) * powers(BASE, len(codes)), dtype="u8")])
+        hashes = scrambled((sums[anchor:] - sums[:-anchor]) * powers(INVERSE, len(codes) - anchor + 1))
+        # The upper half of the hash decides, then the position.
+        least = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype="u8")
+        span, width = length - anchor + 1, 1
+        while 2 * width <= span:
+            least, width = np.minimum(least[:-width], least[width:]), 2 * width
+        if span > width:
+            least = np.minimum(least[:width - span], least[span - width:])
+        at = (least & np.uint64(0xFFFFFFFF)).astype("i8")
+        starts = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
+        ends = np.r_[starts[1:], len(at)] - 1 + length
+        at, value, steps = at[starts], hashes[at[starts]].view("i8"), np.diff(starts)
+        alike = (np.diff(ends) == steps) & (np.diff(at) == steps) & (value[1:] == value[:-1])
+        joined = alike & np.r_[True, ~alike[:-1] | (steps[1:] == steps[:-1])][:len(alike)]
+        runs = np.flatnonzero(np.r_[True, ~joined])
+        for i, j in zip(runs.tolist(), [*(runs[1:] - 1).tolist(), len(starts) - 1]):
+            step = int(starts[i + 1] - starts[i]) if j > i else 0
+            periodic = j > i and part[starts[i]:ends[j] - step] == part[starts[i] + step:ends[j]]
+            for k in (i,) if periodic else range(i, j + 1):
+                yield int(starts[k]) + first, int(ends[k]) + first, int(at[k]) + first, int(value[k]), step if periodic else 0, j - i + 1 if periodic else 1
 
 
 def suffix_rounds(columns: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -154,8 +166,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
             rows = []
             for key, text in zip(batch["id"], batch["text"]):
                 data = text.encode()
-                rows += [(key, a, b - a, at - a, value, xxhash.xxh3_128_digest(data[a:b])) for a, b, at, value in segments(data, length, anchor)]
-            yield pd.DataFrame(rows, columns=["id", "start", "size", "lead", "anchor", "segment"])
+                rows += [(key, a, b - a, at - a, value, xxhash.xxh3_128_digest(data[a:b]), step, times)
+                         for a, b, at, value, step, times in segments(data, length, anchor)]
+            yield pd.DataFrame(rows, columns=["id", "start", "size", "lead", "anchor", "segment", "step", "times"])
 
     def text_of(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -181,10 +194,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
     folder = as_uri(run_dir(docs.sparkSession, "segment-columns"))
     found = written(docs.select("id", "text").mapInPandas(cut, SEGMENTS), "segments")
     # Written first, so that the join can split an anchor that much of the corpus shares.
-    again = written(found.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors-seen-again")
+    again = written(found.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor"), "anchors-seen-again")
     maybe = written(found.join(again, "anchor", "left_semi"), "repeated-anchors")
     # Equal segments are read from one of the documents that hold them.
-    distinct = written(maybe.groupBy("segment").agg(F.count("*").alias("copies"), F.min(F.struct("id", "start", "size", "lead", "anchor")).alias("at")),
+    distinct = written(maybe.groupBy("segment").agg(F.sum("times").alias("copies"), F.min(F.struct("id", "start", "size", "lead", "anchor")).alias("at")),
                        "distinct-segments")
     wanted = distinct.groupBy("at.id").agg(F.collect_list(F.struct("segment", "copies", "at.start", "at.size", "at.lead", "at.anchor")).alias("wanted"))
     texts = docs.join(wanted, "id").select("text", "wanted").mapInPandas(text_of, "anchor long, segment binary, copies long, lead int, data binary")
@@ -197,8 +210,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
     cells = dealt.repartition("anchor", F.least("part", "other"), F.greatest("part", "other")).select("segment", "copies", "lead", "data")
     runs = written(cells.mapInPandas(match, "segment binary, starts array<int>, ends array<int>"), "repeated-runs")
     run = F.explode(F.arrays_zip("starts", "ends")).alias("run")
-    return (maybe.join(runs, "segment").select("id", "start", run)
-            .select("id", (F.col("start") + F.col("run.starts")).alias("from"), (F.col("start") + F.col("run.ends")).alias("to"))
+    # A segment that follows itself is repeated as a whole, up to its last copy.
+    return (maybe.join(runs, "segment").select("id", "start", (F.col("step") * (F.col("times") - 1)).alias("further"), run)
+            .select("id", (F.col("start") + F.col("run.starts")).alias("from"), (F.col("start") + F.col("run.ends") + F.col("further")).alias("to"))
             .groupBy("id").agg(F.collect_set(F.struct("from", "to")).alias("spans")))
 
 

@@ -9,6 +9,7 @@ import random
 import corpus_pipeline
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from creditlab.llm import mixing, packing, quality, repeats, sharding, simhash, syncmers
 from support import sf_dir
 
@@ -138,7 +139,7 @@ def test_repeats_equal_brute_force(spark, cell):
     rng = random.Random(7)
     passages = ["".join(rng.choice("abcdé") for _ in range(90)) for _ in range(4)]
     texts = [rng.choice(passages)[rng.randint(0, 40):] + "".join(rng.choice("xyzß") for _ in range(rng.randint(0, 50))) for _ in range(40)]
-    texts += [None, "", "a" * 100, "ab" * 60]
+    texts += [None, "", "a" * 100, "ab" * 60, "x" + "-----|" * 30 + "y", "-----|" * 9 + "z", "q" * 45, "r" * 20, "é" * 70]
     got = repeats.remove_repeats(spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, spans string"),
                                  length=20, anchor=6, cell=cell).collect()
     data = [(t or "").encode() for t in texts]
@@ -150,6 +151,55 @@ def test_repeats_equal_brute_force(spark, cell):
         assert r.n_spans == sum(i - 1 not in gone for i in gone)
 
 
+def test_segments_hold_every_string_once():
+    rng = random.Random(3)
+    texts = [bytes(rng.choices(b"ab", k=300)), b"a" * 500, b"x" + b"-----|" * 50 + b"yy", b"abc" * 100, b"a" * 20, b"a" * 19]
+    for slice_bytes in (repeats.SLICE, 37):
+        anchors: dict = {}
+        for data in texts:
+            seen = []
+            for start, end, at, value, step, times in repeats.segments(data, 20, 6, slice_bytes):
+                for k in range(times):
+                    assert data[start:end] == data[start + k * step:end + k * step]
+                    for i in range(start, end - 19):
+                        seen.append(i + k * step)
+                        assert anchors.setdefault(data[i:i + 20], (value, at - i)) == (value, at - i)
+            assert sorted(seen) == list(range(len(data) - 19))
+    assert len(list(repeats.segments(b"a" * 100_000, 400, 48))) <= 2
+
+
+def test_a_long_text_of_one_letter(spark):
+    docs = spark.createDataFrame([(1, "a" * 10_000_000), (2, "b" * 500 + "end"), (3, "c" * 400)], "doc_id long, text string")
+    got = {r.doc_id: (bytes(r.kept), r.n_spans) for r in repeats.remove_repeats(docs).collect()}
+    assert got == {1: (b"", 1), 2: (b"end", 1), 3: (b"c" * 400, 0)}
+
+
+ODD_DOCS = "doc_id long, text string, lang string, source string, n_chars long, kept string, row int, repeats int"
+
+
+def test_pipeline_stages_take_odd_documents(spark):
+    rng = random.Random(2)
+    prose = [" ".join(rng.choices(WORDS, k=60)) + "." for _ in range(12)]
+    rows = [(i if i < 8 else None, t, "en", "ab"[i % 2], len(t), f"own {i}", i, 1) for i, t in enumerate(prose)]
+    rows += [(0, "another text of the same id", "en", "a", 27, "own", 0, 0), (50, None, None, None, None, None, None, None), (51, "", "en", "a", 0, "", 1, 1)]
+    rows += [rows[2]] * 2
+    docs = spark.createDataFrame(rows, ODD_DOCS)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, docs, "")
+        assert got.columns == docs.columns and [f.dataType for f in got.schema] == [f.dataType for f in docs.schema]
+        found = got.collect()
+        # Every row that comes out has the other columns of one that went in.
+        assert {(r.doc_id, r.kept, r.row, r.repeats) for r in found} <= {(r[0], *r[5:]) for r in rows}
+        assert stage(spark, docs.limit(0), "").count() == 0
+    taken = corpus_pipeline.mixed(spark, docs, "").groupBy("doc_id", "text").count().collect()
+    want: dict = {}
+    for r in mixing.mix(docs.withColumn("doc_id", F.struct("doc_id", F.xxhash64(*docs.columns).alias("values"))).select("doc_id", "text", "source")).collect():
+        want[r.doc_id.doc_id] = want.get(r.doc_id.doc_id, 0) + r.repeats
+    assert sum(r["count"] for r in taken if r.doc_id is None) == want[None] > 0
+    assert sum(r["count"] for r in taken) == sum(want.values())
+    assert corpus_pipeline.packed(spark, docs, "").select("doc_id").where("doc_id is null").count() >= 4
+
+
 def test_pipeline_removes_passages_of_over_50_words(spark):
     rng = random.Random(11)
     long, short = (" ".join(rng.choice(WORDS) for _ in range(n)) for n in (51, 48))
