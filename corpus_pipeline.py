@@ -36,15 +36,24 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages of more than 50 words that occur more than once; a text may
     end up empty."""
-    kept = repeats.remove_repeats(docs, length=PASSAGE_BYTES, whole_characters=True, min_words=PASSAGE_WORDS)
-    return kept.withColumns({"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}).select(docs.columns)
+    columns = [F.col(c) for c in docs.columns if c not in ("text", "n_chars")]
+    kept = repeats.remove_repeats(docs.select("doc_id", "text", F.struct(*columns).alias("row")), length=PASSAGE_BYTES,
+                                  whole_characters=True, min_words=PASSAGE_WORDS)
+    size = F.length("kept").cast(docs.schema["n_chars"].dataType)
+    return kept.select("row.*", F.col("kept").alias("text"), size.alias("n_chars")).select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the weighted mix of their sources takes them. Documents without an id
-    or without words are not taken."""
-    repeats_of = mixing.mix(docs).groupBy("doc_id").agg(F.min("repeats").alias("_repeats")).where("_repeats > 0")
-    return docs.join(repeats_of, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_repeats"))).select(docs.columns)
+    """Documents as often as the weighted mix of their sources takes them. Documents without words
+    are not taken."""
+    # Rows are known by all their values, as ids may be null or shared. Equal rows stand in for each other.
+    row = F.struct("doc_id", F.xxhash64(*docs.columns).alias("values"))
+    taken = written(mixing.mix(docs.select(row.alias("row"), "text", "source"), id_col="row").groupBy("row")
+                    .agg(F.sum("repeats").alias("repeats"), F.count("*").alias("rows")).where("repeats > 0"), "rows-taken")
+    known = docs.select(F.struct(*docs.columns).alias("doc"), row.alias("row"))
+    single, equal = (known.join(taken.where(which), "row") for which in ("rows = 1", "rows > 1"))
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), "repeats"))
+    return single.unionByName(equal.dropDuplicates(["row"])).select("doc", copies).select("doc.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
