@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlab.operators import evaluate as ev
-from creditlab.operators import explore, features, models, prepare, shapley
+from creditlab.operators import bands, explore, features, models, prepare, shapley
 from creditlab.operators.profile import validate_columns
 from creditlab.operators.records import current_records
 from creditlab.plans.workspace import run_dir, written
@@ -424,3 +424,18 @@ def shapley_explanation_job(spark: SparkSession, base_dir: str, out_dir: str | N
     rows = shapley.as_slots(fitted.transform(undecided(read_table(spark, base_dir, "loan_applications"))))
     write_report(shapley.explain(rows, train, trees, EXPLAINED_COLUMNS, LOAN_SPEC.key), f"{out}/explanations")
     return read_report(spark, f"{out}/explanations")
+
+
+def approval_scorecard_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit a scorecard that officers can add up by hand. Writes it, the total of every undecided
+    application, and the holdout's totals with their AUC; returns the points per band."""
+    out = out_dir or run_dir(spark, "approval_scorecard")
+    labelled = prepare.labelled_split(_current(spark, base_dir))
+    write_report(bands.fit_scorecard(labelled.where("split = 'train'")), f"{out}/scorecard")
+    card = read_report(spark, f"{out}/scorecard")
+    waiting = bands.total_points(card, undecided(read_table(spark, base_dir, "loan_applications")))
+    tested = bands.total_points(card, labelled.where("split = 'test'"))
+    write_reports({"undecided": waiting.select(LOAN_SPEC.key, "total"), "holdout": tested.select(LOAN_SPEC.key, "label", "total")}, out)
+    scored = read_report(spark, f"{out}/holdout").select(F.lit("scorecard").alias("model"), "label", F.col("total").alias("score"))
+    write_report(ev.roc_auc(scored), f"{out}/holdout_auc")
+    return card.select("column_name", "band", "woe", "points")

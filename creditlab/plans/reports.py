@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditlab.operators import evaluate as ev
-from creditlab.operators import drift, explore, prepare, profile, quality, records
+from creditlab.operators import bands, drift, explore, prepare, profile, quality, records, review
+from creditlab.operators import scores as score_use
 from creditlab.plans.workspace import run_dir
 from creditlab.sources.reports import read_report, write_report
 from creditlab.sources.feed import feed_file_inventory as feed_inventory
@@ -235,6 +236,30 @@ def prediction_fairness(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.prediction_fairness(scored(spark, base_dir), current(spark, base_dir))
 
 
+def model_auc_differences(spark: SparkSession, base_dir: str) -> DataFrame:
+    return score_use.model_auc_differences(read_table(spark, base_dir, "model_scores"))
+
+
+def probability_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return score_use.probability_calibration(scored(spark, base_dir))
+
+
+def auto_decision_cutoffs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return score_use.auto_decision_cutoffs(scored(spark, base_dir))
+
+
+def branch_decision_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return review.branch_decision_consistency(current(spark, base_dir))
+
+
+def rejection_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return review.rejection_patterns(current(spark, base_dir))
+
+
+def attribute_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bands.attribute_bands(prepare.training_rows(current(spark, base_dir)))
+
+
 def intake_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Newly delivered applications against the training rows, column by column."""
     new = first_delivery_rows(read_table(spark, base_dir, "application_feed"))
