@@ -9,4 +9,8 @@
 - `features`: category indexes, one-hot blocks, assembly and scaling.
 - `models`: the five classifiers, scoring, importances and coefficients.
 - `evaluate`: confusion, metrics, ROC, AUC, leaderboard and coverage.
+- `shapley`: exact explanations of tree models.
+- `bands`: attribute bands and the scorecard.
+- `scores`: AUC differences, calibrated probabilities and cut-offs.
+- `review`: consistency of branches and rejection patterns.
 """
