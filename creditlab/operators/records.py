@@ -11,18 +11,19 @@ All operators here shuffle once, on the application key, which is uniformly spre
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from creditlab.functions.expressions import MICROS_PER_HOUR, utc_month
+from creditlab.plans.workspace import written
 from creditlab.sources.tables import read_if_exists
 
 KEY = "application_id"
 ORDER = ("ingested_at", "record_id")
-# Buckets of a new current-applications table.
-BUCKETS = 16
+# Buckets of a new current-applications table, and the partition columns that place a row in it.
+BUCKETS = 32
+PLACE = (StructField("buckets", IntegerType()), StructField("bucket", IntegerType()))
 
 # Fields compared between the first and the current record of a corrected application.
 AUDITED_FIELDS = (
@@ -198,67 +199,35 @@ def key_bucket(key: str = KEY, buckets: int = 64) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def _commit_log(spark, target: str) -> DataFrame | None:
-    return read_if_exists(spark, f"{target}/_commits", "commit int, folder string, bucket int, buckets int")
-
-
-def _latest_paths(spark, target: str, buckets_wanted=None) -> tuple[int, list[str]]:
-    """Last commit number and the newest data folder of every (wanted) bucket.
-
-    The commit log has one row per (commit, bucket) written; the per-bucket answer has at
-    most `buckets` rows, and the last commit is the largest of their commits.
-    """
-    log = _commit_log(spark, target)
-    if log is None:
-        return -1, []
-    newest = log.groupBy("bucket").agg(F.max("commit").alias("commit"),
-                                       F.max_by("folder", "commit").alias("folder")).collect()
-    last = max((r.commit for r in newest), default=-1)
-    wanted = None if buckets_wanted is None else set(buckets_wanted)
-    return last, [f"{target}/data/{r.folder}/bucket={r.bucket}" for r in newest
-                  if wanted is None or r.bucket in wanted]
-
-
 def merge_into_current(batch: DataFrame, target: str, key: str = KEY, order: tuple[str, ...] = ORDER,
-                       buckets: int | None = None) -> int:
-    """Merge a batch of landed records into a current-applications table; returns the commit.
+                       buckets: int | None = None) -> None:
+    """Merge a batch of landed records into a current-applications table, partitioned by key bucket.
 
     Keys are hashed into `buckets` buckets, a number that a table is made with (by default
-    `BUCKETS`) and keeps; more buckets let a batch of few keys rewrite less. A merge reads only the newest files of the
-    buckets its batch touches, reduces them with the batch to one row per key by the
-    current-record rule, appends the result under a new, uniquely named commit folder and
-    then records the commit in the log; readers follow the log, so a merge that stops
-    half-way leaves the table as it was. The rule is a maximum, so merge order does not
-    matter and merging a batch again changes nothing.
+    `BUCKETS`) and keeps; more buckets let a batch of few keys rewrite less. A merge reads the
+    buckets its batch touches, reduces them with the batch to one row per key by the current-record
+    rule, and replaces those partitions. The rule is a maximum, so merge order does not matter and
+    merging a batch again changes nothing. The merged rows are written to the shared folder first and
+    stay there, so a merge that was stopped while it replaced partitions can be finished from them.
     """
-    spark = batch.sparkSession
-    log = _commit_log(spark, target)
-    kept = log and log.agg(F.max("buckets")).first()[0]
-    if kept and buckets and kept != buckets:
-        raise ValueError(f"the table was made with {kept} buckets, not {buckets}")
-    buckets = kept or buckets or BUCKETS
-    tagged = batch.withColumn("_bucket", key_bucket(key, buckets))
-    touched = [r[0] for r in tagged.select("_bucket").distinct().collect()]
-    last, paths = _latest_paths(spark, target, touched)
-    merged = tagged.drop("_bucket")
-    if paths:
-        merged = spark.read.schema(batch.schema).parquet(*paths).unionByName(merged)
-    commit = last + 1
-    folder = f"commit={commit:08d}-{uuid.uuid4().hex[:8]}"
+    table = read_if_exists(batch.sparkSession, target, StructType([*batch.schema, *PLACE]))
+    made_with = table.select("buckets").first() if table is not None else None
+    if made_with and buckets and made_with["buckets"] != buckets:
+        raise ValueError(f"the table was made with {made_with['buckets']} buckets, not {buckets}")
+    buckets = made_with["buckets"] if made_with else buckets or BUCKETS
+    placed = batch.withColumns({"buckets": F.lit(buckets), "bucket": key_bucket(key, buckets)})
+    if made_with:
+        touched = [r[0] for r in placed.select("bucket").distinct().collect()]  # at most `buckets` numbers
+        placed = table.where(F.col("bucket").isin(touched)).unionByName(placed)
+    merged = written(current_records(placed, key, order), "merged-records")
     # Rows of a bucket are written together, a large bucket by several tasks.
-    (current_records(merged, key, order).withColumn("bucket", key_bucket(key, buckets))
-     .hint("rebalance", F.col("bucket")).write.mode("append").partitionBy("bucket").parquet(f"{target}/data/{folder}"))
-    log_rows = [(commit, folder, int(b), buckets) for b in touched]
-    (spark.createDataFrame(log_rows, "commit int, folder string, bucket int, buckets int")
-     .coalesce(1)  # one file, so that readers see the whole commit or nothing
-     .write.mode("append").parquet(f"{target}/_commits"))
-    return commit
+    (merged.hint("rebalance", F.col("bucket")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("buckets", "bucket").parquet(target))
 
 
 def read_current_table(spark, target: str) -> DataFrame:
-    """The current table: the newest folder of every bucket, as recorded in the commit log."""
-    _, paths = _latest_paths(spark, target)
-    return spark.read.parquet(*paths)
+    """The current table, one row per key."""
+    return spark.read.parquet(target).drop("buckets", "bucket")
 
 
 APPLICATION_UPSERT_SQL = f"WITH {CURRENT_APPLICATIONS_CTE}\nSELECT * FROM current_applications"
