@@ -5,10 +5,13 @@ from __future__ import annotations
 import collections
 import os
 import random
+import re
+import zlib
 
 import corpus_pipeline
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from creditlab.llm import mixing, packing, quality, repeats, sharding, simhash, syncmers
 from support import sf_dir
@@ -86,13 +89,15 @@ def test_packing_places_every_token_once(spark):
     rows = odd_rows(random.Random(3))
     got = packing.pack(frame(spark, rows), window=64).collect()
     encoder = packing.Encoder(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8").read())
-    sizes = collections.Counter()
+    pieces = collections.defaultdict(list)
     for r in got:
-        sizes[r.doc_id] += r.length
+        pieces[r.doc_id].append((r.start, r.length, r.ids_crc32, r.doc_tokens))
     repeated = rows[-1][0]
     for key, text, *_ in rows[:-1]:
-        plain = encoder.whole.encode(text or "", add_special_tokens=False).ids
-        assert sizes[key] == (len(plain) + 1) * (2 if key == repeated else 1)
+        ids = np.array([*encoder.whole.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        copies, cuts = 2 if key == repeated else 1, sorted({p[0] for p in pieces[key]})
+        expected = [(a, b - a, zlib.crc32(ids[a:b].tobytes()), len(ids)) for a, b in zip(cuts, [*cuts[1:], len(ids)])]
+        assert cuts[0] == 0 and sorted(pieces[key]) == sorted(expected * copies)
     ends = {}
     for r in sorted(got, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == ends.get(r.sequence_id, 0)
@@ -114,6 +119,16 @@ def test_plan_uses_as_many_windows_as_best_fit_one_by_one():
         assert max(s + b - a for _, a, b, s, _ in packing.plan(counts, 64)) == len(room)
 
 
+def test_simhash_equals_its_definition():
+    rng = random.Random(11)
+    texts = ["", " \t\n", "One", "one  TWO\x0bthree", "É é\u00a0x \x1f y Z w"] + [" ".join(rng.choices(WORDS, k=n)).title() for n in range(1, 40)]
+    for text in texts:
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        shingles = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        assert simhash.fingerprint(text) == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rows = odd_rows(random.Random(5))
     got = {r.doc_id: r for r in simhash.near_duplicates(frame(spark, rows)).collect()}
@@ -212,6 +227,22 @@ def test_pipeline_removes_passages_of_over_50_words(spark):
     assert all(got[i] == rows[i][1] for i in (2, 3))
 
 
+def test_anchors_are_closed_syncmers():
+    def hashed(part, extra=0):
+        total = sum((ord(c) + 1) * pow(syncmers.BASE, i, 1 << 64) for i, c in enumerate(part)) + extra
+        return int(syncmers.scrambled(np.array([total % (1 << 64)], "u8"))[0])
+
+    rng, k, inner = random.Random(12), syncmers.K, syncmers.INNER
+    for text in ("", "a" * (k - 1), "a" * 40, "ab" * 30, "".join(rng.choices("abcdé😀 ", k=500))):
+        expected = []
+        for i in range(len(text) - k + 1):
+            parts = [hashed(text[j:j + inner]) for j in range(i, i + k - inner + 1)]
+            if min(parts) in (parts[0], parts[-1]):
+                expected.append((i, hashed(text[i:i + k], k)))
+        at, hashes = syncmers.anchors(text)
+        assert list(zip(at.tolist(), hashes.tolist())) == expected
+
+
 def test_fingerprints_follow_edits():
     rng = random.Random(8)
     text = " ".join(rng.choice(WORDS) + str(rng.randint(0, 99)) for _ in range(2_000))
