@@ -126,6 +126,15 @@ def test_record_streams_restart_without_loss_or_double_counting(spark, tmp_path)
                     dt.date(2024, 3, 3): (1, 1, 0, 0)}
 
 
+def test_count_changes_need_no_python_call_per_application(spark, capsys):
+    rows = [(1, 10, _t(1), _t(1, 5), "N"), (2, 10, _t(2), _t(1, 6), None), (2, 10, _t(2), _t(1, 6), None), (3, 11, _t(1), _t(1, 7), "Y")]
+    changes = record_stream.current_changes(spark.createDataFrame(rows, RECORD_SCHEMA))
+    first, second = ((dt.date(2024, 3, d) - dt.date(1970, 1, 1)).days for d in (1, 2))
+    assert sorted(map(tuple, changes.collect())) == [(first, "approved", 1), (second, "other", 1)]
+    changes.explain()
+    assert "Pandas" not in capsys.readouterr().out
+
+
 def test_read_csv_uses_the_declared_schema(spark, tmp_path):
     from creditlab.sources.tables import read_csv
     path = tmp_path / "apps.csv"
