@@ -45,6 +45,20 @@ def test_merge_refuses_another_bucket_count(spark, scratch_dir):
     assert read_current_table(spark, f"{scratch_dir}/t").count() == rows.select("application_id").distinct().count()
 
 
+def test_merging_a_batch_again_writes_nothing(spark, scratch_dir):
+    rows = spark.range(60).selectExpr("id % 50 AS application_id", "id AS record_id", "timestamp_seconds(id) AS ingested_at", "'Y' AS status")
+    merge_into_current(rows, f"{scratch_dir}/t", buckets=4)
+    files = sorted(read_current_table(spark, f"{scratch_dir}/t").inputFiles())
+    merge_into_current(rows.where("application_id % 3 = 0"), f"{scratch_dir}/t")
+    assert sorted(read_current_table(spark, f"{scratch_dir}/t").inputFiles()) == files
+    newer = rows.where("record_id = 7").withColumns({"ingested_at": F.lit("2100-01-01").cast("timestamp"), "status": F.lit("made up")})
+    merge_into_current(newer, f"{scratch_dir}/t")
+    merged = read_current_table(spark, f"{scratch_dir}/t")
+    assert merged.where("status = 'made up'").count() == 1
+    assert merged.count() == 50
+    assert 0 < len(set(files) - set(merged.inputFiles())) < len(files)
+
+
 def test_only_a_missing_path_counts_as_no_table(spark, scratch_dir):
     assert read_if_exists(spark, f"{scratch_dir}/none", "a int") is None
     with open(f"{scratch_dir}/broken.parquet", "w") as f:
