@@ -164,3 +164,11 @@ def test_line_numbers_survive_small_file_splits(spark, tmp_path):
     expected.update({("in/a.csv", i + 1): line for i, line in enumerate(PLAIN_FILE)})
     assert got == expected
     assert all(r.header == (HEADER if r.source_file == "in/big.csv" else PLAIN_FILE[0]) for r in numbered)
+
+
+def test_a_line_is_split_once_however_many_fields_are_checked(spark):
+    lines = spark.createDataFrame([("a.csv", 2, "L1,10", "Loan_ID,LoanAmount")], "source_file string, line_no int, line string, header string")
+    rows = feed.typed_rows(feed.parse_lines(lines))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(line") == 1
+    assert [(r.loan_ref, r.loan_amount, r.source_line) for r in rows.collect()] == [("L1", 10, 2)]
