@@ -7,6 +7,7 @@ import math
 import os
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 from support import sf_dir
 
@@ -69,3 +70,21 @@ def test_streamed_lines_are_scored_once(spark, scratch_dir):
     deliver(3, ["99", "99", "99"])  # a later delivery of the same file changes nothing
     got = feed_stream.read_ingested(spark, f"{scratch_dir}/out", "predictions").collect()
     assert sorted((r.source_line, r.loan_ref, r.score) for r in got) == [(2, "L0", 10.0), (4, "L2", 30.0)]
+
+
+def test_boosting_settings_that_differ_in_rounds_share_a_fit(spark, monkeypatch):
+    # Made-up rows: the label follows the first number, with some noise.
+    rows = [(i, (i * 7 % 10 > 4) ^ (i % 11 == 0), [float(i * 7 % 10), float(i % 13), float(i % 5)]) for i in range(400)]
+    encoded = spark.createDataFrame([(i, int(y), x) for i, y, x in rows], "application_id long, label int, x array<double>")
+    encoded = encoded.select("application_id", "label", array_to_vector("x").alias("features"))
+    entries = [models.ModelEntry(f"{n} rounds", 1, True, {"max_iter": n, "max_depth": 2}, "gradient_boosted_trees") for n in (3, 6)]
+    apart = models.score_all(models.train_models(encoded, entries), encoded).collect()
+    fits = []
+    build = models.build_estimator
+    monkeypatch.setattr(models, "build_estimator", lambda entry: fits.append(entry.name) or build(entry))
+    together = models.score_all(models.train_settings(encoded, entries), encoded).collect()
+    assert fits == ["6 rounds"]
+    want = {(r.model, r.application_id): (r.score, r.prediction) for r in apart}
+    assert len(together) == len(want) == 800
+    for r in together:
+        assert (r.score, r.prediction) == (pytest.approx(want[r.model, r.application_id][0], abs=1e-12), want[r.model, r.application_id][1])
