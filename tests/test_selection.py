@@ -16,6 +16,7 @@ from creditlab.operators.profile import MissingColumnsError
 from creditlab.plans import jobs, selection
 from creditlab.sources.reports import read_report
 from creditlab.sources.tables import read_table
+from creditlab.spec import TableSpec
 from creditlab.streaming import feed as feed_stream
 
 
@@ -88,3 +89,15 @@ def test_boosting_settings_that_differ_in_rounds_share_a_fit(spark, monkeypatch)
     assert len(together) == len(want) == 800
     for r in together:
         assert (r.score, r.prediction) == (pytest.approx(want[r.model, r.application_id][0], abs=1e-12), want[r.model, r.application_id][1])
+
+
+def test_a_fold_is_encoded_once_for_all_models(spark, scratch_dir, monkeypatch):
+    spec = TableSpec(key="id", target="left", positive="yes", negative="no", numeric=("visits",), categorical=("city",),
+                     mode_filled=("city",), dropped=(), required=("id", "visits", "city", "left"))
+    # Made-up customers: those with many visits leave.
+    labelled = spark.createDataFrame([(i, i % 7, "ab"[i % 2], int(i % 7 > 3)) for i in range(200)], "id long, visits int, city string, label int")
+    kept, score_all = [], models.score_all
+    monkeypatch.setattr(models, "score_all", lambda trained, rows, key: kept.append(rows.is_cached) or score_all(trained, rows, key))
+    metrics, _ = selection.cross_validate(labelled, [models.ModelEntry("decision_tree", 1, True)], scratch_dir, spec, folds=2)
+    assert kept == [True, True]
+    assert [r.accuracy for r in metrics.collect()] == [1.0, 1.0]
