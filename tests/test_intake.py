@@ -172,3 +172,12 @@ def test_a_line_is_split_once_however_many_fields_are_checked(spark):
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(line") == 1
     assert [(r.loan_ref, r.loan_amount, r.source_line) for r in rows.collect()] == [("L1", 10, 2)]
+
+
+def test_first_deliveries_are_parsed_once_per_line(spark):
+    # Made-up deliveries: the second one of the file doesn't count.
+    feed_rows = [("a.csv", dt.datetime(2024, 1, day), n, line) for day, amount in ((1, 10), (2, 99))
+                 for n, line in enumerate(("Loan_ID,LoanAmount", f"L1,{amount}", "L2,n/a"), 1)]
+    rows = feed.first_delivery_rows(spark.createDataFrame(feed_rows, "file_name string, arrived_at timestamp, line_no int, line string"))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(line") == 1
+    assert [(r.loan_ref, r.loan_amount) for r in rows.collect()] == [("L1", 10)]
