@@ -23,35 +23,43 @@ TEXT = ("gender", "married", "dependents", "education", "self_employed", "proper
 MISSING = "missing"
 
 
-def tenth_cuts(df: DataFrame, columns: tuple[str, ...] = NUMERIC) -> dict[str, list[float]]:
-    """Per column the distinct exact cuts between tenths: cut d is the smallest value with at
-    least d tenths of the usable values at or below it. At most nine numbers a column."""
-    cells = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]))
-    counts = written(df.select(cells).where(is_usable_number("value")).groupBy("column_name", "value").agg(F.count("*").alias("n")),
-                     "value-counts")
-    reached = running_totals(counts, ["column_name"], "value", ["n"])
-    tenths = [F.min(F.when(10 * F.col("cum_n") >= d * F.col("_group_n"), F.col("value"))) for d in range(1, 10)]
+def value_counts(train: DataFrame, new: DataFrame) -> DataFrame:
+    """How many rows of each side hold each value of each column: numbers in `number`, null where not
+    usable, and texts in `text`. Classes are then worked out once per value, not once per row."""
+    def cell(c: str) -> Column:
+        number = F.col(c).cast("double") if c in NUMERIC else F.lit(None).cast("double")
+        return F.struct(F.lit(c).alias("column_name"), F.when(is_usable_number(number), number).alias("number"),
+                        (F.lit(None).cast("string") if c in NUMERIC else F.col(c)).alias("text"))
+
+    cells = F.inline(F.array(*[cell(c) for c in (*NUMERIC, *TEXT)]))
+    sides = train.select(F.lit(1).alias("old"), cells).unionByName(new.select(F.lit(0).alias("old"), cells))
+    return sides.groupBy("column_name", "number", "text").agg(F.sum("old").alias("train"), F.sum(1 - F.col("old")).alias("new"))
+
+
+def tenth_cuts(counts: DataFrame) -> dict[str, list[float]]:
+    """Per numeric column the distinct exact cuts between tenths of the training rows: cut d is the
+    smallest value with at least d tenths of the usable values at or below it. At most nine numbers a column."""
+    reached = running_totals(counts.where("number is not null and train > 0").select("column_name", "number", "train"), ["column_name"], "number", ["train"])
+    tenths = [F.min(F.when(10 * F.col("cum_train") >= d * F.col("_group_train"), F.col("number"))) for d in range(1, 10)]
     found = {r["column_name"]: r["cuts"] for r in reached.groupBy("column_name").agg(F.array(*tenths).alias("cuts")).collect()}
-    return {c: sorted(set(found.get(c, ()))) for c in columns}
+    return {c: sorted(set(found.get(c, ()))) for c in NUMERIC}
 
 
 def class_of(column: str, cuts: dict[str, list[float]]) -> Column:
-    """The class of a column's value: its canonical spelling, or the number of cuts below it."""
+    """The class of a counted value of `column`: its canonical spelling, or the number of cuts below it."""
     if column in cuts:
-        value = F.col(column).cast("double")
-        above = sum((F.when(value > cut, 1).otherwise(0) for cut in cuts[column]), F.lit(0))
-        return F.when(is_usable_number(value), above.cast("string")).otherwise(MISSING)
-    return F.coalesce(canonical(column, CANONICAL_VALUES[column]), F.lit(MISSING))
+        above = sum((F.when(F.col("number") > cut, 1).otherwise(0) for cut in cuts[column]), F.lit(0))
+        return F.when(F.col("number").isNotNull(), above.cast("string")).otherwise(MISSING)
+    return F.coalesce(canonical("text", CANONICAL_VALUES[column]), F.lit(MISSING))
 
 
 def drift_report(train: DataFrame, new: DataFrame) -> DataFrame:
     """One row per column: missing values on both sides and the stability index of `new` against
     `train`. Half a row is added to every class, so that an empty one has a share too."""
-    train = written(train.select(*NUMERIC, *TEXT), "training-columns")  # read for the cuts and for the shares
-    cuts = tenth_cuts(train)
-    cells = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), class_of(c, cuts).alias("class")) for c in (*NUMERIC, *TEXT)]))
-    sides = train.select(F.lit(1).alias("old"), cells).unionByName(new.select(F.lit(0).alias("old"), cells))
-    counts = sides.groupBy("column_name", "class").agg(F.sum("old").alias("train"), F.sum(1 - F.col("old")).alias("new"))
+    values = written(value_counts(train, new), "value-counts")  # read for the cuts and for the shares
+    cuts = tenth_cuts(values)
+    classed = F.coalesce(*[F.when(F.col("column_name") == c, class_of(c, cuts)) for c in (*NUMERIC, *TEXT)])
+    counts = values.groupBy("column_name", classed.alias("class")).agg(F.sum("train").alias("train"), F.sum("new").alias("new"))
     classes = [(c, k) for c in NUMERIC for k in (MISSING, *map(str, range(len(cuts[c]) + 1)))]
     classes += [(c, k) for c in TEXT for k in (MISSING, *CANONICAL_VALUES[c])]
     every = train.sparkSession.createDataFrame(classes, "column_name string, class string")
