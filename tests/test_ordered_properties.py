@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from creditlab.operators.ordered import count_below, exact_quantiles
+from creditlab.operators.ordered import assign_ranges, count_below, exact_quantiles, with_count_below
 
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -24,6 +24,22 @@ def test_count_below_is_a_lower_bound_search(spark, cuts, values):
     assert got == [bisect.bisect_left(cuts, float(v)) for v in values]
 
 
+@SETTINGS
+@given(cuts=st.lists(st.integers(-5, 5), max_size=40), values=st.lists(st.integers(-7, 7), min_size=1, max_size=20), spare=st.integers(0, 9))
+def test_compiled_count_below_is_a_lower_bound_search(spark, cuts, values, spare):
+    cuts = sorted(float(c) for c in cuts)
+    df = spark.createDataFrame([(float(v), cuts) for v in values], "v double, cuts array<double>")
+    got = [r.n for r in with_count_below(df, "n", F.col("cuts"), F.col("v"), len(cuts) + spare).collect()]
+    assert got == [bisect.bisect_left(cuts, float(v)) for v in values]
+
+
+def test_ranges_are_found_without_a_fold_interpreted_per_row(spark):
+    df = spark.createDataFrame([("a", float(i)) for i in range(100)], "g string, v double")
+    ranged, _ = assign_ranges(df, ["g"], "v", 16)
+    assert "lambda" not in ranged._jdf.queryExecution().toString()
+    assert ranged.select("_range").distinct().count() == 16
+
+
 @SETTINGS
 @given(groups=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 30)), min_size=1, max_size=120),
        ranges=st.integers(2, 9))
