@@ -9,6 +9,7 @@ import math
 import numpy as np
 import pytest
 from support import sf_dir
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from creditlab.operators import models
@@ -56,6 +57,16 @@ def test_importances_are_normalised_and_ranked(spark, run):
         assert sum(run.trained.models[name].featureImportances.toArray()) == pytest.approx(1.0)
 
 
+def test_forest_keeps_each_row_s_place_in_its_trees_and_stays_the_same(spark):
+    rows = (spark.range(400).select(F.when(F.col("id") * 7 % 10 + F.col("id") % 3 > 5, 1.0).otherwise(0.0).alias("label_d"),
+                                    array_to_vector(F.array(F.col("id") * 7 % 10 + 0.0, F.col("id") % 3 + 0.0, F.col("id") % 11 + 0.0)).alias("features"))
+            .coalesce(1))
+    forest = models.build_estimator(models.ModelEntry("random_forest", 3, True, {"num_trees": 10}))
+    assert forest.getCacheNodeIds()
+    walked = forest.copy().setCacheNodeIds(False).fit(rows)
+    assert [t.toDebugString.split("\n", 1)[1] for t in forest.fit(rows).trees] == [t.toDebugString.split("\n", 1)[1] for t in walked.trees]
+
+
 def test_batch_scoring_covers_each_undecided_application_once(spark, run):
     base = sf_dir("sf0.01")
     scored = jobs.score_undecided(spark, base, run.out)
